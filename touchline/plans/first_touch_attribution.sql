@@ -1,0 +1,32 @@
+-- First-touch attribution written the plain way: one left join on "e-mail OR phone"
+-- within the lookback, RANK() by appointment date (nulls last) per (store, reference),
+-- rank 1 kept. Reads the raw tables quote_options and web_appointments.
+WITH opt AS (
+    SELECT store_file,
+           CAST(timezone('UTC', first_order_at) AS DATE) AS order_date,
+           CAST(timezone('UTC', first_quote_at) AS DATE) AS quote_date,
+           CAST(credit_accepted AS FLOAT) AS credit_accepted,
+           CAST(order_revenue AS FLOAT) AS order_revenue,
+           e_mail, telephone1, option_ref
+    FROM quote_options
+),
+appt AS (
+    SELECT CAST(appt_id AS INTEGER) AS appt_id,
+           CAST(timezone('UTC', appt_at) AS DATE) AS appt_date,
+           phone, email
+    FROM web_appointments
+),
+joined AS (
+    SELECT o.*, a.appt_id, a.appt_date, a.email AS appt_email,
+           RANK() OVER (PARTITION BY o.store_file, o.option_ref
+                        ORDER BY a.appt_date ASC NULLS LAST) AS touch_rank
+    FROM (SELECT * FROM opt WHERE quote_date >= DATE '2025-01-01') o
+    LEFT JOIN (SELECT * FROM appt WHERE appt_date >= DATE '2025-01-01') a
+      ON (o.e_mail = a.email OR o.telephone1 = a.phone)
+     AND a.appt_date <= o.order_date
+     AND a.appt_date >= CAST(o.order_date - INTERVAL 6 MONTH AS DATE)
+)
+SELECT option_ref, quote_date, order_date, order_revenue, credit_accepted,
+       COALESCE(e_mail, appt_email) AS email, store_file AS store_id, appt_id, appt_date
+FROM joined
+WHERE touch_rank = 1
