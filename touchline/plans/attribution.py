@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.keys import clean_email_key, clean_phone_key, coalesce_email
-from touchline.operators.first_touch import first_touch_join
+from touchline.operators.first_touch import earliest_match_dates, first_touch_join, first_touch_left_rows
 from touchline.operators.matching import left_join_any_key_lookback
-from touchline.operators.ranking import rank_touches
+from touchline.operators.ranking import null_safe_join, rank_touches
 from touchline.schemas import REPORT_COLUMNS
 from touchline.sources.tables import appointments_at, options_at
 
@@ -76,6 +76,51 @@ def first_touch_rows(
     )
 
 
+def first_touch_option_rows(
+    options: DataFrame,
+    appointments: DataFrame,
+    since: str | dt.date = DEFAULT_SINCE,
+    months: int | str = DEFAULT_MONTHS,
+    key_pairs=RAW_KEYS,
+    group_cols=GROUP_COLS,
+) -> DataFrame:
+    """Option rows that appear in the report, once each, with ``first_touch_date``
+    (null for rows of groups without a match)."""
+    return first_touch_left_rows(
+        filter_options_since(options, since),
+        filter_appointments_since(appointments, since),
+        key_pairs,
+        group_cols,
+        event_col="appt_date",
+        anchor_col="first_order_date",
+        months=months,
+    )
+
+
+def group_first_dates(
+    options: DataFrame,
+    appointments: DataFrame,
+    since: str | dt.date = DEFAULT_SINCE,
+    months: int | str = DEFAULT_MONTHS,
+    key_pairs=RAW_KEYS,
+    group_cols=GROUP_COLS,
+) -> DataFrame:
+    """Every option group since the cutoff with its earliest matched date (or null)."""
+    opts = filter_options_since(options, since)
+    firsts = earliest_match_dates(
+        opts,
+        filter_appointments_since(appointments, since),
+        key_pairs,
+        group_cols,
+        event_col="appt_date",
+        anchor_col="first_order_date",
+        months=months,
+    )
+    return null_safe_join(opts.select(*group_cols).distinct(), firsts, group_cols, "left").withColumnRenamed(
+        "_first_date", "first_touch_date"
+    )
+
+
 def first_touch_attribution(
     options: DataFrame,
     appointments: DataFrame,
@@ -182,3 +227,26 @@ __all__ = [
     "read_inputs",
     "report_at",
 ]
+
+
+# Queries over a table folder, each taking (spark, location).
+
+
+def first_touch_attribution_at(spark: SparkSession, location: str) -> DataFrame:
+    """The attribution report over the tables at ``location``."""
+    return report_at(spark, location)
+
+
+def normalized_key_attribution_at(spark: SparkSession, location: str) -> DataFrame:
+    """Attribution on cleaned keys over the tables at ``location``."""
+    return normalized_key_attribution(*read_inputs(spark, location))
+
+
+def attribution_left_join_at(spark: SparkSession, location: str) -> DataFrame:
+    """The either-key lookback left join over the tables at ``location``."""
+    return attribution_left_join(*read_inputs(spark, location))
+
+
+def rank_touches_at(spark: SparkSession, location: str) -> DataFrame:
+    """The ranked left join over the tables at ``location``."""
+    return ranked_touches(*read_inputs(spark, location))

@@ -1,0 +1,159 @@
+"""Plain-SQL statements of what the attribution queries compute.
+
+They are written the direct way (an ``OR`` join, ``RANK()`` per group, row numbers
+for option identity) for DuckDB over the raw tables registered as views named
+``quote_options`` and ``web_appointments``. They state the expected results
+independently of the Spark plans, which avoid the ``OR`` join and the group-wide
+sort, and the test suite compares the two.
+"""
+
+from __future__ import annotations
+
+
+def _first_touch_ctes(months: int = 6, email_key: tuple[str, str] = ("e_mail", "email"),
+                      phone_key: tuple[str, str] = ("telephone1", "phone")) -> str:
+    """CTEs opt, appt, joined (with touch_rank) and ft (rank-1 rows).
+
+    ``email_key``/``phone_key`` are SQL expressions over the option row ``o`` and the
+    appointment row ``a`` columns, given as (option expr, appointment expr).
+    """
+    (oe, ae), (op, ap) = email_key, phone_key
+    return f"""
+opt AS (
+    SELECT row_number() OVER () AS rid, store_file,
+           CAST(timezone('UTC', first_order_at) AS DATE) AS order_date,
+           CAST(timezone('UTC', first_quote_at) AS DATE) AS quote_date,
+           CAST(credit_accepted AS FLOAT) AS credit_accepted,
+           CAST(order_revenue AS FLOAT) AS order_revenue,
+           e_mail, telephone1, option_ref
+    FROM quote_options
+),
+appt AS (
+    SELECT CAST(appt_id AS INTEGER) AS appt_id,
+           CAST(timezone('UTC', appt_at) AS DATE) AS appt_date, phone, email
+    FROM web_appointments
+),
+joined AS (
+    SELECT o.*, a.appt_id, a.appt_date, a.email AS appt_email, a.phone AS appt_phone,
+           RANK() OVER (PARTITION BY o.store_file, o.option_ref
+                        ORDER BY a.appt_date ASC NULLS LAST) AS touch_rank
+    FROM (SELECT * FROM opt WHERE quote_date >= DATE '2025-01-01') o
+    LEFT JOIN (SELECT * FROM appt WHERE appt_date >= DATE '2025-01-01') a
+      ON ({oe.format(t='o')} = {ae.format(t='a')} OR {op.format(t='o')} = {ap.format(t='a')})
+     AND a.appt_date <= o.order_date
+     AND a.appt_date >= CAST(o.order_date - INTERVAL {months} MONTH AS DATE)
+),
+ft AS (SELECT * FROM joined WHERE touch_rank = 1)"""
+
+
+RAW_EMAIL = ("{t}.e_mail", "{t}.email")
+RAW_PHONE = ("{t}.telephone1", "{t}.phone")
+CLEAN_EMAIL = (
+    "nullif(lower(trim({t}.e_mail)), '')",
+    "nullif(lower(trim({t}.email)), '')",
+)
+_PHONE_DIGITS = (
+    "nullif(CASE WHEN starts_with({t}.{c}, '+33') "
+    "THEN '0' || substr(regexp_replace({t}.{c}, '[^0-9]', '', 'g'), 3) "
+    "ELSE regexp_replace({t}.{c}, '[^0-9]', '', 'g') END, '')"
+)
+CLEAN_PHONE = (
+    _PHONE_DIGITS.replace("{c}", "telephone1"),
+    _PHONE_DIGITS.replace("{c}", "phone"),
+)
+
+_REPORT_SELECT = """SELECT option_ref, quote_date, order_date, order_revenue, credit_accepted,
+       COALESCE(e_mail, appt_email) AS email, store_file AS store_id, appt_id, appt_date
+FROM ft"""
+
+FIRST_TOUCH_ATTRIBUTION_SQL = f"WITH {_first_touch_ctes()}\n{_REPORT_SELECT}"
+
+NORMALIZED_KEY_ATTRIBUTION_SQL = f"WITH {_first_touch_ctes(6, CLEAN_EMAIL, CLEAN_PHONE)}\n{_REPORT_SELECT}"
+
+ATTRIBUTION_LEFT_JOIN_SQL = f"""WITH {_first_touch_ctes()}
+SELECT store_file, option_ref, quote_date, order_date, e_mail, telephone1,
+       appt_id, appt_date, appt_phone, appt_email
+FROM joined"""
+
+RANK_TOUCHES_SQL = f"""WITH {_first_touch_ctes()}
+SELECT store_file, option_ref, quote_date, order_date, e_mail, telephone1,
+       appt_id, appt_date, appt_phone, appt_email, CAST(touch_rank AS INTEGER) AS touch_rank
+FROM joined"""
+
+ATTRIBUTION_BY_STORE_SQL = f"""WITH {_first_touch_ctes()},
+g AS (SELECT store_file, option_ref, max(CASE WHEN appt_date IS NOT NULL THEN 1 ELSE 0 END) AS m
+      FROM ft GROUP BY store_file, option_ref),
+r AS (SELECT store_file, sum(CAST(order_revenue AS DOUBLE)) AS rev
+      FROM (SELECT DISTINCT rid, store_file, order_revenue FROM ft WHERE appt_date IS NOT NULL)
+      GROUP BY store_file),
+s AS (SELECT store_file, count(*) AS n_groups, sum(m) AS n_matched_groups FROM g GROUP BY store_file)
+SELECT s.store_file AS store_id, s.n_groups, CAST(s.n_matched_groups AS BIGINT) AS n_matched_groups,
+       coalesce(r.rev, 0.0) AS matched_revenue
+FROM s LEFT JOIN r ON s.store_file IS NOT DISTINCT FROM r.store_file"""
+
+ATTRIBUTION_BY_ORDER_MONTH_SQL = f"""WITH {_first_touch_ctes()},
+rows AS (SELECT DISTINCT rid, order_date, appt_date IS NOT NULL AS matched FROM ft)
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month,
+       count(*) AS n_option_rows, count(*) FILTER (WHERE matched) AS n_matched
+FROM rows GROUP BY 1"""
+
+MATCH_KEY_BREAKDOWN_SQL = f"""WITH {_first_touch_ctes()}
+SELECT CASE WHEN coalesce(e_mail = appt_email, false) AND coalesce(telephone1 = appt_phone, false) THEN 'both'
+            WHEN coalesce(e_mail = appt_email, false) THEN 'email' ELSE 'phone' END AS match_kind,
+       count(*) AS n_rows
+FROM ft WHERE appt_date IS NOT NULL GROUP BY 1"""
+
+_REPORT_CTE = f"WITH {_first_touch_ctes()},\nreport AS ({_REPORT_SELECT})"
+
+APPOINTMENT_REUSE_SQL = f"""{_REPORT_CTE}
+SELECT appt_id, appt_date, count(DISTINCT (store_id, option_ref)) AS n_groups, count(*) AS n_rows
+FROM report WHERE appt_date IS NOT NULL
+GROUP BY appt_id, appt_date
+HAVING count(DISTINCT (store_id, option_ref)) >= 2"""
+
+TIED_FIRST_TOUCHES_SQL = f"""{_REPORT_CTE}
+SELECT store_id, option_ref, min(appt_date) AS first_touch_date,
+       count(DISTINCT appt_id) AS n_appointments, count(*) AS n_rows
+FROM report WHERE appt_date IS NOT NULL
+GROUP BY store_id, option_ref
+HAVING count(DISTINCT appt_id) >= 2"""
+
+LOOKBACK_SENSITIVITY_SQL = " UNION ALL ".join(
+    f"""(WITH {_first_touch_ctes(m)}
+SELECT CAST({m} AS INTEGER) AS lookback_months, count(*) AS n_report_rows,
+       count(DISTINCT CASE WHEN appt_date IS NOT NULL THEN (store_file, option_ref) END) AS n_matched_groups
+FROM ft)"""
+    for m in range(1, 13)
+)
+
+DAYS_TO_ORDER_BY_STORE_SQL = f"""{_REPORT_CTE},
+d AS (SELECT store_id, CAST(order_date - appt_date AS INTEGER) AS days,
+             row_number() OVER (PARTITION BY store_id ORDER BY order_date - appt_date) AS pos,
+             count(*) OVER (PARTITION BY store_id) AS n
+      FROM report WHERE appt_date IS NOT NULL)
+SELECT store_id, max(n) AS n_rows, min(days) AS min_days,
+       min(days) FILTER (WHERE pos = CAST(ceil(n / 2.0) AS BIGINT)) AS median_days, max(days) AS max_days
+FROM d GROUP BY store_id"""
+
+NORMALIZATION_GAIN_SQL = f"""WITH raw AS (
+    WITH {_first_touch_ctes()}
+    SELECT store_file, option_ref, bool_or(appt_date IS NOT NULL) AS m FROM ft GROUP BY ALL
+), clean AS (
+    WITH {_first_touch_ctes(6, CLEAN_EMAIL, CLEAN_PHONE)}
+    SELECT store_file, option_ref, bool_or(appt_date IS NOT NULL) AS m FROM ft GROUP BY ALL
+)
+SELECT raw.store_file AS store_id, count(*) AS n_groups,
+       count(*) FILTER (WHERE raw.m) AS n_matched_raw,
+       count(*) FILTER (WHERE clean.m) AS n_matched_clean,
+       count(*) FILTER (WHERE clean.m AND NOT raw.m) AS n_gained,
+       count(*) FILTER (WHERE raw.m AND NOT clean.m) AS n_lost
+FROM raw JOIN clean ON raw.store_file IS NOT DISTINCT FROM clean.store_file
+                   AND raw.option_ref IS NOT DISTINCT FROM clean.option_ref
+GROUP BY raw.store_file"""
+
+APPOINTMENT_OUTCOMES_SQL = f"""{_REPORT_CTE},
+a AS (SELECT DISTINCT appt_id, appt_date FROM appt WHERE appt_date >= DATE '2025-01-01'),
+c AS (SELECT appt_id, appt_date, count(DISTINCT (store_id, option_ref)) AS n
+      FROM report WHERE appt_date IS NOT NULL GROUP BY ALL)
+SELECT a.appt_id, a.appt_date, coalesce(c.n, 0) AS n_groups, coalesce(c.n, 0) > 0 AS credited
+FROM a LEFT JOIN c ON a.appt_id IS NOT DISTINCT FROM c.appt_id AND a.appt_date = c.appt_date"""
