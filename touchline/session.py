@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,13 +32,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs stage snapshots, cut lineage and keep streaming state under this folder, so
     it must be visible to every executor (HDFS, S3, a shared mount). The cluster
-    names it; the package never invents a machine-local default.
+    names it; only a local-mode session without one gets a fresh temporary folder.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if root:
             spark.sparkContext.setCheckpointDir(root)
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session: its own temporary folder is visible to every
+        # executor thread, so it may stand in for the shared folder.
+        root = tempfile.mkdtemp(prefix="touchline-checkpoints-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
