@@ -13,6 +13,7 @@ from touchline.plans import attribution as A
 from touchline.plans import reference_sql as S
 from touchline.plans import reports as R
 from touchline.schemas import REPORT_COLUMNS
+from touchline.sources import tables as T
 
 CASES = [
     (A.first_touch_attribution_at, S.FIRST_TOUCH_ATTRIBUTION_SQL),
@@ -43,3 +44,21 @@ def test_report_schema(spark, sf0001):
     assert [f.dataType.simpleString() for f in df.schema.fields] == [
         "string", "date", "date", "float", "float", "string", "string", "int", "date",
     ]
+
+
+@pytest.mark.parametrize(
+    "query,sql",
+    [(T.load_options_at, T.LOAD_OPTIONS_SQL), (T.load_appointments_at, T.LOAD_APPOINTMENTS_SQL)],
+    ids=["load_options", "load_appointments"],
+)
+def test_loaders_match_reference_sql(spark, sf001, query, sql):
+    con = duckdb_views(sf001)
+    assert assert_same_bag(query(spark, sf001), con, sql) > 0
+
+
+def test_appointment_id_out_of_range_fails(spark):
+    from touchline import schemas
+
+    raw = spark.createDataFrame([(2**31, None, None, None, None)], schemas.WEB_APPOINTMENTS)
+    with pytest.raises(Exception):
+        T.load_appointments(raw).collect()

@@ -71,3 +71,29 @@ def options_at(spark: SparkSession, location: str) -> DataFrame:
 def appointments_at(spark: SparkSession, location: str) -> DataFrame:
     """Typed appointments read from a table folder."""
     return load_appointments(read_web_appointments(spark, location))
+
+
+# Queries over a table folder, each taking (spark, location).
+
+
+def load_options_at(spark: SparkSession, location: str) -> DataFrame:
+    return options_at(spark, location)
+
+
+def load_appointments_at(spark: SparkSession, location: str) -> DataFrame:
+    return appointments_at(spark, location)
+
+
+# Plain-SQL statements of the typed extracts, for DuckDB over the raw tables.
+
+LOAD_OPTIONS_SQL = """SELECT store_file,
+       CAST(timezone('UTC', first_order_at) AS DATE) AS first_order_date,
+       CAST(timezone('UTC', first_quote_at) AS DATE) AS first_quote_date,
+       CAST(credit_accepted AS FLOAT) AS credit_accepted,
+       CAST(order_revenue AS FLOAT) AS order_revenue,
+       e_mail, telephone1, option_ref
+FROM quote_options"""
+
+LOAD_APPOINTMENTS_SQL = """SELECT CAST(appt_id AS INTEGER) AS appt_id,
+       CAST(timezone('UTC', appt_at) AS DATE) AS appt_date, phone, email
+FROM web_appointments"""
