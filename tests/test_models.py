@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from touchline.plans import models
@@ -11,7 +10,11 @@ from touchline.plans.attribution import report_at
 
 def test_conversion_model_ranks_and_is_calibrated(spark, sf001):
     scored = models.order_conversion_model_at(spark, sf001).withColumn("label", F.col("ordered").cast("double"))
-    auc = BinaryClassificationEvaluator(rawPredictionCol="p_order", labelCol="label").evaluate(scored)
+    held = scored.select("p_order", "label").toPandas()
+    ranks = held["p_order"].rank()
+    n_pos = int(held["label"].sum())
+    n_neg = len(held) - n_pos
+    auc = (ranks[held["label"] == 1].sum() - n_pos * (n_pos + 1) / 2) / (n_pos * n_neg)
     assert auc > 0.55
     row = scored.agg(F.avg("label").alias("rate"), F.avg("p_order").alias("mean_p")).first()
     assert abs(row.rate - row.mean_p) < 0.03

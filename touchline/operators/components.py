@@ -1,16 +1,18 @@
 """Connected components of an edge list, by repeated min-label propagation.
 
-Every vertex starts labelled with itself. Each round, a vertex takes the smallest
-label among itself and its neighbours, then jumps to the label of its label (pointer
-jumping), which roughly halves the remaining distance to the component minimum.
-Labels only decrease and always name a vertex of the same component, so at the
-fixpoint every vertex carries the smallest vertex of its component.
-
-Each round is two joins and a map-side-combined ``min`` aggregation; a vertex with a
-huge degree (a placeholder value) is split by adaptive skew handling in the join and
-pre-aggregated before the shuffle. The labels are checkpointed every round to the
-session's checkpoint folder, so lineage stays one round deep and a lost executor
-recomputes at most one round.
+Vertices are first given dense 64-bit ids in vertex order (a distributed sort, then
+``monotonically_increasing_id``, which increases along the sorted partitions), and
+the ids are checkpointed so a recomputation can never renumber them. Every vertex
+starts labelled with its own id. Each round, a vertex takes the smallest label among
+itself and its neighbours, then jumps to the label of its label (pointer jumping),
+which shortens the remaining distance to the component minimum. Labels only
+decrease and always name a vertex of the same component, so at the fixpoint every
+vertex carries the smallest vertex of its component.
+
+A round is two joins and one map-side-combined ``min`` aggregation; a vertex of huge
+degree (a placeholder value) is split by adaptive skew handling in the joins. The
+labels are checkpointed every round to the session's checkpoint folder, so lineage
+stays one round deep and a lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from touchline.session import checkpoint_root
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Label each vertex with the smallest vertex of its component.
 
     ``vertices`` has one column ``id`` (any orderable type, no duplicates);
@@ -29,25 +31,31 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     ``component``.
     """
     checkpoint_root(vertices.sparkSession)
-    links = edges.where(F.col("src") != F.col("dst"))
-    both = links.select("src", "dst").unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint()
-    labels = vertices.select("id", F.col("id").alias("label")).checkpoint()
+    numbered = vertices.orderBy("id").select("id", F.monotonically_increasing_id().alias("n")).checkpoint()
+    src = numbered.select(F.col("id").alias("src"), F.col("n").alias("s"))
+    dst = numbered.select(F.col("id").alias("dst"), F.col("n").alias("d"))
+    links = edges.join(src, "src").join(dst, "dst").where(F.col("s") != F.col("d")).select("s", "d")
+    both = links.unionByName(links.select(F.col("d").alias("s"), F.col("s").alias("d"))).distinct().checkpoint()
+
+    labels = numbered.select(F.col("n"), F.col("n").alias("label")).checkpoint()
     for _ in range(max_rounds):
         offered = (
-            both.join(labels.withColumnRenamed("id", "src"), "src")
-            .groupBy(F.col("dst").alias("id"))
+            both.join(labels.withColumnRenamed("n", "s"), "s")
+            .groupBy(F.col("d").alias("n"))
             .agg(F.min("label").alias("offer"))
         )
-        step = labels.join(offered, "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
+        step = labels.join(offered, "n", "left").select(
+            "n", F.col("label").alias("old"), F.least("label", F.coalesce("offer", "label")).alias("l1")
+        )
+        parents = step.select(F.col("n").alias("l1"), F.col("l1").alias("grand"))
+        labels = (
+            step.join(parents, "l1", "left")
+            .select("n", "old", F.least("l1", F.coalesce("grand", "l1")).alias("label"))
+            .select("n", "label", (F.col("label") != F.col("old")).alias("changed"))
+            .checkpoint()
         )
-        parents = step.select(F.col("id").alias("label"), F.col("label").alias("grand"))
-        jumped = step.join(parents, "label", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old"))
-        labels = jumped
-        if changed.limit(1).count() == 0:
-            return labels.withColumnRenamed("label", "component")
+        if labels.where("changed").limit(1).count() == 0:
+            names = numbered.select(F.col("n").alias("label"), F.col("id").alias("component"))
+            return labels.join(numbered, "n").join(names, "label").select("id", "component")
+        labels = labels.drop("changed")
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")

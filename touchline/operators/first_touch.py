@@ -87,14 +87,24 @@ def first_touch_join(
     firsts = earliest_match_dates(left, right, key_pairs, group_cols, event_col, anchor_col, months)
     with_first = null_safe_join(left, firsts, group_cols, "left")
 
-    unmatched = with_first.where(F.col(FIRST_DATE).isNull()).drop(FIRST_DATE)
-
+    # One left outer join finishes both cases: a row of a matched group is exploded
+    # into its keys and keeps only the entries that pair on the earliest date; a row
+    # of an unmatched group becomes a single keyless entry, which the outer join pads
+    # with nulls.
     lkeys = [lk for lk, _ in key_pairs]
     rkeys = [rk for _, rk in key_pairs]
-    matched = explode_keys(with_first.where(F.col(FIRST_DATE).isNotNull()), lkeys)
+    keyed = F.array(*[F.struct(F.lit(i).alias("k"), F.col(c).cast("string").alias("v")) for i, c in enumerate(lkeys)])
+    keyless = F.array(F.struct(F.lit(-1).alias("k"), F.lit(None).cast("string").alias("v")))
+    entries = F.when(F.col(FIRST_DATE).isNull(), keyless).otherwise(keyed)
+    left_long = (
+        with_first.withColumn("_entry", F.explode(entries))
+        .select("*", F.col("_entry.k").alias(KIND), F.col("_entry.v").alias(VALUE))
+        .drop("_entry")
+        .where((F.col(KIND) < 0) | F.col(VALUE).isNotNull())
+    )
     right_long = explode_keys(
         right.where(F.col(event_col).isNotNull()), rkeys, kind="_r_kind", value="_r_value"
-    )
+    ).withColumn("_r_hit", F.lit(True))
     cond = (
         (F.col(KIND) == F.col("_r_kind"))
         & (F.col(VALUE) == F.col("_r_value"))
@@ -102,8 +112,9 @@ def first_touch_join(
         & lookback_condition(F.col(event_col), F.col(anchor_col), months)
         & earlier_keys_differ(F.col(KIND), key_pairs)
     )
-    pairs = matched.join(right_long, cond, "inner").select(*left.columns, *right.columns)
-    return pairs.unionByName(unmatched, allowMissingColumns=True).select(*left.columns, *right.columns)
+    joined = left_long.join(right_long, cond, "left_outer")
+    kept = joined.where((F.col(KIND) < 0) | F.col("_r_hit").isNotNull())
+    return kept.select(*left.columns, *right.columns)
 
 
 def first_touch_left_rows(

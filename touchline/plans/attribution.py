@@ -204,9 +204,10 @@ def ranked_touches(
     )
 
 
-def read_inputs(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
-    """Typed options and appointments from a table folder."""
-    return options_at(spark, location), appointments_at(spark, location)
+def read_inputs(spark: SparkSession, location: str, since: str | dt.date | None = DEFAULT_SINCE) -> tuple[DataFrame, DataFrame]:
+    """Typed options and appointments from a table folder; with ``since``, rows before
+    the cutoff are skipped at the Parquet scan (the plans filter them anyway)."""
+    return options_at(spark, location, since), appointments_at(spark, location, since)
 
 
 def report_at(spark: SparkSession, location: str) -> DataFrame:

@@ -147,7 +147,7 @@ def touch_to_order_lag_model(report: DataFrame, prior_weight: float = 20.0) -> D
 
 
 def order_conversion_model_at(spark: SparkSession, location: str) -> DataFrame:
-    return order_conversion_model(*read_inputs(spark, location))
+    return order_conversion_model(*read_inputs(spark, location, since=None))
 
 
 def touch_to_order_lag_model_at(spark: SparkSession, location: str) -> DataFrame:

@@ -7,6 +7,8 @@ pruning and filters of later steps reach the Parquet reader.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,14 +65,32 @@ def load_appointments(raw: DataFrame) -> DataFrame:
     )
 
 
-def options_at(spark: SparkSession, location: str) -> DataFrame:
-    """Typed options read from a table folder."""
-    return load_options(read_quote_options(spark, location))
+def _since_instant(since: str | dt.date) -> dt.datetime:
+    day = dt.date.fromisoformat(since) if isinstance(since, str) else since
+    return dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+
 
+def options_at(spark: SparkSession, location: str, quoted_since: str | dt.date | None = None) -> DataFrame:
+    """Typed options read from a table folder.
 
-def appointments_at(spark: SparkSession, location: str) -> DataFrame:
-    """Typed appointments read from a table folder."""
-    return load_appointments(read_web_appointments(spark, location))
+    With ``quoted_since``, rows quoted before that day are skipped at the scan: the
+    UTC date of a timestamp is on or after a day exactly when the timestamp is at or
+    after that day's UTC midnight, a comparison Parquet can evaluate on row-group
+    statistics. Callers still apply their own exact date filter.
+    """
+    raw = read_quote_options(spark, location)
+    if quoted_since is not None:
+        raw = raw.where(F.col("first_quote_at") >= F.lit(_since_instant(quoted_since)))
+    return load_options(raw)
+
+
+def appointments_at(spark: SparkSession, location: str, dated_since: str | dt.date | None = None) -> DataFrame:
+    """Typed appointments read from a table folder, optionally skipping at the scan
+    the rows dated before ``dated_since`` (see :func:`options_at`)."""
+    raw = read_web_appointments(spark, location)
+    if dated_since is not None:
+        raw = raw.where(F.col("appt_at") >= F.lit(_since_instant(dated_since)))
+    return load_appointments(raw)
 
 
 # Queries over a table folder, each taking (spark, location).
