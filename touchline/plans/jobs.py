@@ -4,7 +4,7 @@ The export job is a full refresh. It first stages both typed extracts as snapsho
 under a run-specific folder, so the attribution reads one consistent copy and a
 source failure happens before the old export is touched. It then writes the report
 as CSV into a new version folder of the export location, reads that folder back,
-checks the record count against the count observed while writing, and only then
+checks the record count against the rows of the staged report, and only then
 commits the version. Readers of the export therefore see the previous export whole
 until the new one is committed, and a stopped attempt leaves an uncommitted folder
 that readers never resolve; running the job again yields the clean-run export.
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline import schemas
@@ -76,12 +76,12 @@ def attribution_export_job(
     appts, _ = snapshots.write_snapshot(
         load_appointments(read_web_appointments(spark, source_location)), run_root, "appointments"
     )
-    report = first_touch_attribution(options, appts, since, months)
+    # The report is staged too: its row count then comes from Parquet footers, and
+    # the CSV is written from a fixed copy rather than by recomputing the join.
+    report, n_written = snapshots.write_snapshot(first_touch_attribution(options, appts, since, months), run_root, "report")
 
     version = snapshots.new_version_path(out_path)
-    written = Observation("export_rows")
-    csv_writer(report.observe(written, F.count(F.lit(1)).alias("n")), single_file).mode("errorifexists").save(version)
-    n_written = int(written.get["n"])
+    csv_writer(report, single_file).mode("errorifexists").save(version)
     seconds = round(time.monotonic() - started, 1)
 
     n_read = export_row_count(spark, version)

@@ -17,8 +17,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from touchline.sources import files
 
@@ -52,14 +51,16 @@ def current_version(spark: SparkSession, location: str) -> tuple[str, int] | Non
 def write_version(df: DataFrame, location: str, fmt: str = "parquet", **options) -> tuple[str, int]:
     """Write ``df`` as a new version of ``location`` and publish it.
 
-    The row count is observed during the write, so the data is produced once.
-    Returns the version folder and the count.
+    The row count is taken from the written copy (Parquet counts come from file
+    footers), so the data is produced once. Returns the version folder and the count.
     """
     spark = df.sparkSession
     version = new_version_path(location)
-    obs = Observation(f"rows_{uuid.uuid4().hex[:12]}")
-    df.observe(obs, F.count(F.lit(1)).alias("n")).write.format(fmt).options(**options).mode("errorifexists").save(version)
-    n_rows = int(obs.get["n"])
+    df.write.format(fmt).options(**options).mode("errorifexists").save(version)
+    reader = spark.read.format(fmt).options(**options)
+    if fmt != "parquet":
+        reader = reader.schema(df.schema)
+    n_rows = reader.load(version).count()
     commit_version(spark, location, version, n_rows)
     return version, n_rows
 
