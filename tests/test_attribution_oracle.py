@@ -23,6 +23,7 @@ CASES = [
     (R.attribution_by_store_at, S.ATTRIBUTION_BY_STORE_SQL),
     (R.attribution_by_order_month_at, S.ATTRIBUTION_BY_ORDER_MONTH_SQL),
     (R.match_key_breakdown_at, S.MATCH_KEY_BREAKDOWN_SQL),
+    (R.attribution_key_coverage_trend_at, S.ATTRIBUTION_KEY_COVERAGE_TREND_SQL),
     (R.appointment_reuse_at, S.APPOINTMENT_REUSE_SQL),
     (R.tied_first_touches_at, S.TIED_FIRST_TOUCHES_SQL),
     (R.lookback_sensitivity_at, S.LOOKBACK_SENSITIVITY_SQL),

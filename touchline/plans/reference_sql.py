@@ -103,6 +103,14 @@ SELECT CASE WHEN coalesce(e_mail = appt_email, false) AND coalesce(telephone1 =
        count(*) AS n_rows
 FROM ft WHERE appt_date IS NOT NULL GROUP BY 1"""
 
+ATTRIBUTION_KEY_COVERAGE_TREND_SQL = f"""WITH {_first_touch_ctes()},
+k AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month,
+             CASE WHEN coalesce(e_mail = appt_email, false) AND coalesce(telephone1 = appt_phone, false) THEN 'both'
+                  WHEN coalesce(e_mail = appt_email, false) THEN 'email' ELSE 'phone' END AS match_kind
+      FROM ft WHERE appt_date IS NOT NULL),
+c AS (SELECT order_month, match_kind, count(*) AS n_rows FROM k GROUP BY ALL)
+SELECT order_month, match_kind, n_rows, n_rows / sum(n_rows) OVER (PARTITION BY order_month) AS share FROM c"""
+
 _REPORT_CTE = f"WITH {_first_touch_ctes()},\nreport AS ({_REPORT_SELECT})"
 
 APPOINTMENT_REUSE_SQL = f"""{_REPORT_CTE}

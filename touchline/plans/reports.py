@@ -62,6 +62,20 @@ def match_key_breakdown(options: DataFrame, appointments: DataFrame, since=DEFAU
     return rows.groupBy(kind.alias("match_kind")).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+def attribution_key_coverage_trend(options: DataFrame, appointments: DataFrame, since=DEFAULT_SINCE, months=DEFAULT_MONTHS) -> DataFrame:
+    """Per order month: report rows with an appointment by the key that linked them,
+    and each kind's share of the month, to watch what the phone match adds over time."""
+    rows = first_touch_rows(options, appointments, since, months).where(F.col("appt_date").isNotNull())
+    email_eq = F.coalesce(F.col("e_mail") == F.col("email"), F.lit(False))
+    phone_eq = F.coalesce(F.col("telephone1") == F.col("phone"), F.lit(False))
+    kind = F.when(email_eq & phone_eq, "both").when(email_eq, "email").otherwise("phone")
+    counts = rows.groupBy(F.trunc("first_order_date", "month").alias("order_month"), kind.alias("match_kind")).agg(
+        F.count(F.lit(1)).alias("n_rows")
+    )
+    month_total = F.sum("n_rows").over(Window.partitionBy("order_month"))
+    return counts.select("order_month", "match_kind", "n_rows", (F.col("n_rows") / month_total).alias("share"))
+
+
 def appointment_reuse(report: DataFrame) -> DataFrame:
     """Appointments (id, date) credited to at least two option groups."""
     per_group = (
@@ -212,6 +226,10 @@ def match_key_breakdown_at(spark, location: str) -> DataFrame:
     return match_key_breakdown(*_inputs(spark, location))
 
 
+def attribution_key_coverage_trend_at(spark, location: str) -> DataFrame:
+    return attribution_key_coverage_trend(*_inputs(spark, location))
+
+
 def appointment_reuse_at(spark, location: str) -> DataFrame:
     return appointment_reuse(first_touch_attribution(*_inputs(spark, location)))
 
