@@ -1,4 +1,4 @@
-"""Bag comparison of Spark results with DuckDB results of the reference SQL."""
+"""Bag comparison of Spark results with DuckDB results of the plain-SQL statements."""
 
 from __future__ import annotations
 

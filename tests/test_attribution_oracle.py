@@ -10,7 +10,7 @@ import pytest
 
 from compare import assert_same_bag, duckdb_views
 from touchline.plans import attribution as A
-from touchline.plans import reference_sql as S
+from touchline.plans import expected_sql as S
 from touchline.plans import reports as R
 from touchline.schemas import REPORT_COLUMNS
 from touchline.sources import tables as T
@@ -34,7 +34,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, sf001, query, sql):
+def test_matches_expected_sql(spark, sf001, query, sql):
     con = duckdb_views(sf001)
     assert assert_same_bag(query(spark, sf001), con, sql) > 0
 
@@ -52,7 +52,7 @@ def test_report_schema(spark, sf0001):
     [(T.load_options_at, T.LOAD_OPTIONS_SQL), (T.load_appointments_at, T.LOAD_APPOINTMENTS_SQL)],
     ids=["load_options", "load_appointments"],
 )
-def test_loaders_match_reference_sql(spark, sf001, query, sql):
+def test_loaders_match_expected_sql(spark, sf001, query, sql):
     con = duckdb_views(sf001)
     assert assert_same_bag(query(spark, sf001), con, sql) > 0
 

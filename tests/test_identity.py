@@ -7,7 +7,7 @@ import pandas as pd
 
 from compare import assert_same_bag, duckdb_views
 from touchline.plans import identity
-from touchline.plans.reference_sql import _first_touch_ctes, _REPORT_SELECT
+from touchline.plans.expected_sql import _first_touch_ctes, _REPORT_SELECT
 
 
 def _union_find(rows):

@@ -19,6 +19,6 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, sf001, query, sql):
+def test_matches_expected_sql(spark, sf001, query, sql):
     con = duckdb_views(sf001)
     assert assert_same_bag(query(spark, sf001), con, sql) > 0
