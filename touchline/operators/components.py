@@ -1,18 +1,27 @@
-"""Connected components of an edge list, by repeated min-label propagation.
+"""Connected components of an edge list, by alternating large-star and small-star steps.
 
 Vertices are first given dense 64-bit ids in vertex order (a distributed sort, then
 ``monotonically_increasing_id``, which increases along the sorted partitions), and
-the ids are checkpointed so a recomputation can never renumber them. Every vertex
-starts labelled with its own id. Each round, a vertex takes the smallest label among
-itself and its neighbours, then jumps to the label of its label (pointer jumping),
-which shortens the remaining distance to the component minimum. Labels only
-decrease and always name a vertex of the same component, so at the fixpoint every
-vertex carries the smallest vertex of its component.
-
-A round is two joins and one map-side-combined ``min`` aggregation; a vertex of huge
-degree (a placeholder value) is split by adaptive skew handling in the joins. The
-labels are checkpointed every round to the session's checkpoint folder, so lineage
-stays one round deep and a lost executor recomputes at most one round.
+the ids are checkpointed so a recomputation can never renumber them. Edges are kept
+once each as ``(hi, lo)`` with ``hi > lo``.
+
+Each round rewires the edges without changing which vertices are connected:
+
+* large star: every neighbour larger than a vertex ``u`` is linked to the smallest
+  member of ``u``'s neighbourhood (``u`` included) instead of to ``u``;
+* small star: a vertex and all its smaller neighbours are linked to the smallest of
+  them.
+
+Both steps emit at most one edge per input edge, so a vertex of huge degree (a
+placeholder value) never produces pairs of its neighbours; its rows are aggregated
+map-side and split by adaptive skew handling in the joins. The edge set settles when
+it is a forest of stars, each centred on the smallest vertex of its component: no
+vertex has both a smaller and a larger neighbour, and none has two smaller ones.
+This takes O(log^2 n) rounds in the worst case and usually far fewer than label
+propagation, whose round count follows the component diameter.
+
+The edges are checkpointed every round to the session's checkpoint folder, so
+lineage stays one round deep and a lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -23,6 +32,28 @@ from pyspark.sql import functions as F
 from touchline.session import checkpoint_root
 
 
+def _large_star(both: DataFrame, stats: DataFrame) -> DataFrame:
+    """Link each larger neighbour ``v`` of ``u`` to the smallest of ``u`` and its neighbours."""
+    return (
+        both.join(stats.select("u", "m"), "u")
+        .where(F.col("v") > F.col("u"))
+        .select(F.col("v").alias("hi"), F.least("u", "m").alias("lo"))
+        .distinct()
+    )
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each vertex and its smaller neighbours to the smallest of them."""
+    smallest = links.groupBy("hi").agg(F.min("lo").alias("m"))
+    return (
+        links.join(smallest, "hi")
+        .select(F.explode(F.array("hi", "lo")).alias("x"), "m")
+        .where(F.col("x") != F.col("m"))
+        .select(F.col("x").alias("hi"), F.col("m").alias("lo"))
+        .distinct()
+    )
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Label each vertex with the smallest vertex of its component.
 
@@ -34,28 +65,36 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     numbered = vertices.orderBy("id").select("id", F.monotonically_increasing_id().alias("n")).checkpoint()
     src = numbered.select(F.col("id").alias("src"), F.col("n").alias("s"))
     dst = numbered.select(F.col("id").alias("dst"), F.col("n").alias("d"))
-    links = edges.join(src, "src").join(dst, "dst").where(F.col("s") != F.col("d")).select("s", "d")
-    both = links.unionByName(links.select(F.col("d").alias("s"), F.col("s").alias("d"))).distinct().checkpoint()
+    links = (
+        edges.join(src, "src")
+        .join(dst, "dst")
+        .where(F.col("s") != F.col("d"))
+        .select(F.greatest("s", "d").alias("hi"), F.least("s", "d").alias("lo"))
+        .distinct()
+        .checkpoint()
+    )
 
-    labels = numbered.select(F.col("n"), F.col("n").alias("label")).checkpoint()
     for _ in range(max_rounds):
-        offered = (
-            both.join(labels.withColumnRenamed("n", "s"), "s")
-            .groupBy(F.col("d").alias("n"))
-            .agg(F.min("label").alias("offer"))
+        both = links.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
+            links.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
         )
-        step = labels.join(offered, "n", "left").select(
-            "n", F.col("label").alias("old"), F.least("label", F.coalesce("offer", "label")).alias("l1")
+        stats = both.groupBy("u").agg(
+            F.min("v").alias("m"),
+            F.max("v").alias("mx"),
+            F.sum(F.when(F.col("v") < F.col("u"), 1).otherwise(0)).alias("smaller"),
         )
-        parents = step.select(F.col("n").alias("l1"), F.col("l1").alias("grand"))
-        labels = (
-            step.join(parents, "l1", "left")
-            .select("n", "old", F.least("l1", F.coalesce("grand", "l1")).alias("label"))
-            .select("n", "label", (F.col("label") != F.col("old")).alias("changed"))
-            .checkpoint()
+        unsettled = stats.where(
+            ((F.col("m") < F.col("u")) & (F.col("mx") > F.col("u"))) | (F.col("smaller") > 1)
         )
-        if labels.where("changed").limit(1).count() == 0:
+        if unsettled.limit(1).count() == 0:
+            # Stars: each ``hi`` has exactly one edge, to its component's smallest vertex.
+            labels = links.select(F.col("hi").alias("n"), F.col("lo").alias("label"))
             names = numbered.select(F.col("n").alias("label"), F.col("id").alias("component"))
-            return labels.join(numbered, "n").join(names, "label").select("id", "component")
-        labels = labels.drop("changed")
+            return (
+                numbered.join(labels, "n", "left")
+                .select("id", F.coalesce("label", "n").alias("label"))
+                .join(names, "label")
+                .select("id", "component")
+            )
+        links = _small_star(_large_star(both, stats)).checkpoint()
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
