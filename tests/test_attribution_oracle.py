@@ -10,26 +10,25 @@ import pytest
 
 from compare import assert_same_bag, duckdb_views
 from touchline.plans import attribution as A
-from touchline.plans import expected_sql as S
 from touchline.plans import reports as R
 from touchline.schemas import REPORT_COLUMNS
 from touchline.sources import tables as T
 
 CASES = [
-    (A.first_touch_attribution_at, S.FIRST_TOUCH_ATTRIBUTION_SQL),
-    (A.normalized_key_attribution_at, S.NORMALIZED_KEY_ATTRIBUTION_SQL),
-    (A.attribution_left_join_at, S.ATTRIBUTION_LEFT_JOIN_SQL),
-    (A.rank_touches_at, S.RANK_TOUCHES_SQL),
-    (R.attribution_by_store_at, S.ATTRIBUTION_BY_STORE_SQL),
-    (R.attribution_by_order_month_at, S.ATTRIBUTION_BY_ORDER_MONTH_SQL),
-    (R.match_key_breakdown_at, S.MATCH_KEY_BREAKDOWN_SQL),
-    (R.attribution_key_coverage_trend_at, S.ATTRIBUTION_KEY_COVERAGE_TREND_SQL),
-    (R.appointment_reuse_at, S.APPOINTMENT_REUSE_SQL),
-    (R.tied_first_touches_at, S.TIED_FIRST_TOUCHES_SQL),
-    (R.lookback_sensitivity_at, S.LOOKBACK_SENSITIVITY_SQL),
-    (R.days_to_order_by_store_at, S.DAYS_TO_ORDER_BY_STORE_SQL),
-    (R.normalization_gain_at, S.NORMALIZATION_GAIN_SQL),
-    (R.appointment_outcomes_at, S.APPOINTMENT_OUTCOMES_SQL),
+    (A.first_touch_attribution_at, A.FIRST_TOUCH_ATTRIBUTION_SQL),
+    (A.normalized_key_attribution_at, A.NORMALIZED_KEY_ATTRIBUTION_SQL),
+    (A.attribution_left_join_at, A.ATTRIBUTION_LEFT_JOIN_SQL),
+    (A.rank_touches_at, A.RANK_TOUCHES_SQL),
+    (R.attribution_by_store_at, R.ATTRIBUTION_BY_STORE_SQL),
+    (R.attribution_by_order_month_at, R.ATTRIBUTION_BY_ORDER_MONTH_SQL),
+    (R.match_key_breakdown_at, R.MATCH_KEY_BREAKDOWN_SQL),
+    (R.attribution_key_coverage_trend_at, R.ATTRIBUTION_KEY_COVERAGE_TREND_SQL),
+    (R.appointment_reuse_at, R.APPOINTMENT_REUSE_SQL),
+    (R.tied_first_touches_at, R.TIED_FIRST_TOUCHES_SQL),
+    (R.lookback_sensitivity_at, R.LOOKBACK_SENSITIVITY_SQL),
+    (R.days_to_order_by_store_at, R.DAYS_TO_ORDER_BY_STORE_SQL),
+    (R.normalization_gain_at, R.NORMALIZATION_GAIN_SQL),
+    (R.appointment_outcomes_at, R.APPOINTMENT_OUTCOMES_SQL),
 ]
 
 

@@ -7,7 +7,7 @@ import pandas as pd
 
 from compare import assert_same_bag, duckdb_views
 from touchline.plans import identity
-from touchline.plans.expected_sql import _first_touch_ctes, _REPORT_SELECT
+from touchline.plans.attribution import REPORT_SELECT_SQL, first_touch_ctes_sql
 
 
 def _union_find(rows):
@@ -55,7 +55,7 @@ def test_identity_first_touch_matches_sql(spark, sf001):
         "CREATE TABLE opt_c AS SELECT q.*, c1.ckey AS ce, c2.ckey AS cp FROM quote_options q "
         "LEFT JOIN comps c1 ON c1.kind='email' AND c1.value=q.e_mail LEFT JOIN comps c2 ON c2.kind='phone' AND c2.value=q.telephone1"
     )
-    sql = f"WITH {_first_touch_ctes(6, ('{t}.ck', '{t}.ck'), ('NULL', 'NULL'))}\n{_REPORT_SELECT}"
+    sql = f"WITH {first_touch_ctes_sql(6, ('{t}.ck', '{t}.ck'), ('NULL', 'NULL'))}\n{REPORT_SELECT_SQL}"
     sql = sql.replace("FROM quote_options", "FROM (SELECT *, coalesce(ce, cp) AS ck FROM opt_c)")
     sql = sql.replace("e_mail, telephone1, option_ref\n    FROM", "e_mail, telephone1, option_ref, ck\n    FROM")
     con.execute(

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from compare import as_bag
+from compare import as_bag, assert_same_bag, duckdb_views
 from touchline import schemas
 from touchline.plans import jobs
 from touchline.plans.attribution import report_at
@@ -29,6 +29,11 @@ def test_staged_snapshots_count_and_replace(spark, sf0001, scratch):
     assert snapshots.read_snapshot(spark, scratch, "options").schema == schemas.OPTIONS
 
 
+def test_staged_snapshots_match_expected_sql(spark, sf0001, scratch):
+    result = jobs.staged_snapshot_refresh(spark, sf0001, scratch)
+    assert assert_same_bag(result, duckdb_views(sf0001), jobs.STAGED_SNAPSHOT_REFRESH_SQL) == 2
+
+
 def test_export_job_reports_rows_and_size(spark, sf0001, scratch):
     out = f"{scratch}/export"
     row = jobs.attribution_export_job(spark, sf0001, out).first()

@@ -251,3 +251,78 @@ def attribution_left_join_at(spark: SparkSession, location: str) -> DataFrame:
 def rank_touches_at(spark: SparkSession, location: str) -> DataFrame:
     """The ranked left join over the tables at ``location``."""
     return ranked_touches(*read_inputs(spark, location))
+
+
+# Plain-SQL statements of what the attribution queries compute, for DuckDB over the
+# raw tables registered as views named ``quote_options`` and ``web_appointments``.
+# They are written the direct way (an ``OR`` join, ``RANK()`` per group, row numbers
+# for option identity), independently of the Spark plans above, which avoid the
+# ``OR`` join and the group-wide sort; the test suite compares the two.
+
+def first_touch_ctes_sql(months: int = 6, email_key: tuple[str, str] = ("e_mail", "email"),
+                      phone_key: tuple[str, str] = ("telephone1", "phone")) -> str:
+    """CTEs opt, appt, joined (with touch_rank) and ft (rank-1 rows).
+
+    ``email_key``/``phone_key`` are SQL expressions over the option row ``o`` and the
+    appointment row ``a`` columns, given as (option expr, appointment expr).
+    """
+    (oe, ae), (op, ap) = email_key, phone_key
+    return f"""
+opt AS (
+    SELECT row_number() OVER () AS rid, store_file,
+           CAST(timezone('UTC', first_order_at) AS DATE) AS order_date,
+           CAST(timezone('UTC', first_quote_at) AS DATE) AS quote_date,
+           CAST(credit_accepted AS FLOAT) AS credit_accepted,
+           CAST(order_revenue AS FLOAT) AS order_revenue,
+           e_mail, telephone1, option_ref
+    FROM quote_options
+),
+appt AS (
+    SELECT CAST(appt_id AS INTEGER) AS appt_id,
+           CAST(timezone('UTC', appt_at) AS DATE) AS appt_date, phone, email
+    FROM web_appointments
+),
+joined AS (
+    SELECT o.*, a.appt_id, a.appt_date, a.email AS appt_email, a.phone AS appt_phone,
+           RANK() OVER (PARTITION BY o.store_file, o.option_ref
+                        ORDER BY a.appt_date ASC NULLS LAST) AS touch_rank
+    FROM (SELECT * FROM opt WHERE quote_date >= DATE '2025-01-01') o
+    LEFT JOIN (SELECT * FROM appt WHERE appt_date >= DATE '2025-01-01') a
+      ON ({oe.format(t='o')} = {ae.format(t='a')} OR {op.format(t='o')} = {ap.format(t='a')})
+     AND a.appt_date <= o.order_date
+     AND a.appt_date >= CAST(o.order_date - INTERVAL {months} MONTH AS DATE)
+),
+ft AS (SELECT * FROM joined WHERE touch_rank = 1)"""
+
+
+CLEAN_EMAIL = (
+    "nullif(lower(trim({t}.e_mail)), '')",
+    "nullif(lower(trim({t}.email)), '')",
+)
+_PHONE_DIGITS = (
+    "nullif(CASE WHEN starts_with({t}.{c}, '+33') "
+    "THEN '0' || substr(regexp_replace({t}.{c}, '[^0-9]', '', 'g'), 3) "
+    "ELSE regexp_replace({t}.{c}, '[^0-9]', '', 'g') END, '')"
+)
+CLEAN_PHONE = (
+    _PHONE_DIGITS.replace("{c}", "telephone1"),
+    _PHONE_DIGITS.replace("{c}", "phone"),
+)
+
+REPORT_SELECT_SQL = """SELECT option_ref, quote_date, order_date, order_revenue, credit_accepted,
+       COALESCE(e_mail, appt_email) AS email, store_file AS store_id, appt_id, appt_date
+FROM ft"""
+
+FIRST_TOUCH_ATTRIBUTION_SQL = f"WITH {first_touch_ctes_sql()}\n{REPORT_SELECT_SQL}"
+
+NORMALIZED_KEY_ATTRIBUTION_SQL = f"WITH {first_touch_ctes_sql(6, CLEAN_EMAIL, CLEAN_PHONE)}\n{REPORT_SELECT_SQL}"
+
+ATTRIBUTION_LEFT_JOIN_SQL = f"""WITH {first_touch_ctes_sql()}
+SELECT store_file, option_ref, quote_date, order_date, e_mail, telephone1,
+       appt_id, appt_date, appt_phone, appt_email
+FROM joined"""
+
+RANK_TOUCHES_SQL = f"""WITH {first_touch_ctes_sql()}
+SELECT store_file, option_ref, quote_date, order_date, e_mail, telephone1,
+       appt_id, appt_date, appt_phone, appt_email, CAST(touch_rank AS INTEGER) AS touch_rank
+FROM joined"""

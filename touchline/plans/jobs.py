@@ -112,3 +112,8 @@ def staged_snapshot_refresh_at(spark: SparkSession, location: str) -> DataFrame:
 
 def report_csv_round_trip_at(spark: SparkSession, location: str) -> DataFrame:
     return report_csv_round_trip(report_at(spark, location), scratch_path(spark, "round-trip"))
+
+
+# Plain-SQL statement of the snapshot row counts, for DuckDB over the raw tables.
+STAGED_SNAPSHOT_REFRESH_SQL = """SELECT 'options' AS name, count(*) AS n_rows FROM quote_options
+UNION ALL SELECT 'appointments', count(*) FROM web_appointments"""

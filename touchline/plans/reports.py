@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.plans.attribution import (
+    CLEAN_EMAIL,
     CLEAN_KEYS,
+    CLEAN_PHONE,
     DEFAULT_MONTHS,
     DEFAULT_SINCE,
     GROUP_COLS,
@@ -24,6 +26,8 @@ from touchline.plans.attribution import (
     project_report,
     read_inputs,
     with_clean_keys,
+    REPORT_SELECT_SQL,
+    first_touch_ctes_sql,
 )
 from touchline.operators.ranking import null_safe_join
 
@@ -253,3 +257,94 @@ def normalization_gain_at(spark, location: str) -> DataFrame:
 def appointment_outcomes_at(spark, location: str) -> DataFrame:
     options, appointments = _inputs(spark, location)
     return appointment_outcomes(appointments, first_touch_attribution(options, appointments))
+
+
+# Plain-SQL statements of what the reports compute, for DuckDB over the raw tables
+# registered as views; built on the attribution statements and compared with the
+# Spark plans by the test suite.
+
+ATTRIBUTION_BY_STORE_SQL = f"""WITH {first_touch_ctes_sql()},
+g AS (SELECT store_file, option_ref, max(CASE WHEN appt_date IS NOT NULL THEN 1 ELSE 0 END) AS m
+      FROM ft GROUP BY store_file, option_ref),
+r AS (SELECT store_file, sum(CAST(order_revenue AS DOUBLE)) AS rev
+      FROM (SELECT DISTINCT rid, store_file, order_revenue FROM ft WHERE appt_date IS NOT NULL)
+      GROUP BY store_file),
+s AS (SELECT store_file, count(*) AS n_groups, sum(m) AS n_matched_groups FROM g GROUP BY store_file)
+SELECT s.store_file AS store_id, s.n_groups, CAST(s.n_matched_groups AS BIGINT) AS n_matched_groups,
+       coalesce(r.rev, 0.0) AS matched_revenue
+FROM s LEFT JOIN r ON s.store_file IS NOT DISTINCT FROM r.store_file"""
+
+ATTRIBUTION_BY_ORDER_MONTH_SQL = f"""WITH {first_touch_ctes_sql()},
+rows AS (SELECT DISTINCT rid, order_date, appt_date IS NOT NULL AS matched FROM ft)
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month,
+       count(*) AS n_option_rows, count(*) FILTER (WHERE matched) AS n_matched
+FROM rows GROUP BY 1"""
+
+MATCH_KEY_BREAKDOWN_SQL = f"""WITH {first_touch_ctes_sql()}
+SELECT CASE WHEN coalesce(e_mail = appt_email, false) AND coalesce(telephone1 = appt_phone, false) THEN 'both'
+            WHEN coalesce(e_mail = appt_email, false) THEN 'email' ELSE 'phone' END AS match_kind,
+       count(*) AS n_rows
+FROM ft WHERE appt_date IS NOT NULL GROUP BY 1"""
+
+ATTRIBUTION_KEY_COVERAGE_TREND_SQL = f"""WITH {first_touch_ctes_sql()},
+k AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month,
+             CASE WHEN coalesce(e_mail = appt_email, false) AND coalesce(telephone1 = appt_phone, false) THEN 'both'
+                  WHEN coalesce(e_mail = appt_email, false) THEN 'email' ELSE 'phone' END AS match_kind
+      FROM ft WHERE appt_date IS NOT NULL),
+c AS (SELECT order_month, match_kind, count(*) AS n_rows FROM k GROUP BY ALL)
+SELECT order_month, match_kind, n_rows, n_rows / sum(n_rows) OVER (PARTITION BY order_month) AS share FROM c"""
+
+_REPORT_CTE = f"WITH {first_touch_ctes_sql()},\nreport AS ({REPORT_SELECT_SQL})"
+
+APPOINTMENT_REUSE_SQL = f"""{_REPORT_CTE}
+SELECT appt_id, appt_date, count(DISTINCT (store_id, option_ref)) AS n_groups, count(*) AS n_rows
+FROM report WHERE appt_date IS NOT NULL
+GROUP BY appt_id, appt_date
+HAVING count(DISTINCT (store_id, option_ref)) >= 2"""
+
+TIED_FIRST_TOUCHES_SQL = f"""{_REPORT_CTE}
+SELECT store_id, option_ref, min(appt_date) AS first_touch_date,
+       count(DISTINCT appt_id) AS n_appointments, count(*) AS n_rows
+FROM report WHERE appt_date IS NOT NULL
+GROUP BY store_id, option_ref
+HAVING count(DISTINCT appt_id) >= 2"""
+
+LOOKBACK_SENSITIVITY_SQL = " UNION ALL ".join(
+    f"""(WITH {first_touch_ctes_sql(m)}
+SELECT CAST({m} AS INTEGER) AS lookback_months, count(*) AS n_report_rows,
+       count(DISTINCT CASE WHEN appt_date IS NOT NULL THEN (store_file, option_ref) END) AS n_matched_groups
+FROM ft)"""
+    for m in range(1, 13)
+)
+
+DAYS_TO_ORDER_BY_STORE_SQL = f"""{_REPORT_CTE},
+d AS (SELECT store_id, CAST(order_date - appt_date AS INTEGER) AS days,
+             row_number() OVER (PARTITION BY store_id ORDER BY order_date - appt_date) AS pos,
+             count(*) OVER (PARTITION BY store_id) AS n
+      FROM report WHERE appt_date IS NOT NULL)
+SELECT store_id, max(n) AS n_rows, min(days) AS min_days,
+       min(days) FILTER (WHERE pos = CAST(ceil(n / 2.0) AS BIGINT)) AS median_days, max(days) AS max_days
+FROM d GROUP BY store_id"""
+
+NORMALIZATION_GAIN_SQL = f"""WITH raw AS (
+    WITH {first_touch_ctes_sql()}
+    SELECT store_file, option_ref, bool_or(appt_date IS NOT NULL) AS m FROM ft GROUP BY ALL
+), clean AS (
+    WITH {first_touch_ctes_sql(6, CLEAN_EMAIL, CLEAN_PHONE)}
+    SELECT store_file, option_ref, bool_or(appt_date IS NOT NULL) AS m FROM ft GROUP BY ALL
+)
+SELECT raw.store_file AS store_id, count(*) AS n_groups,
+       count(*) FILTER (WHERE raw.m) AS n_matched_raw,
+       count(*) FILTER (WHERE clean.m) AS n_matched_clean,
+       count(*) FILTER (WHERE clean.m AND NOT raw.m) AS n_gained,
+       count(*) FILTER (WHERE raw.m AND NOT clean.m) AS n_lost
+FROM raw JOIN clean ON raw.store_file IS NOT DISTINCT FROM clean.store_file
+                   AND raw.option_ref IS NOT DISTINCT FROM clean.option_ref
+GROUP BY raw.store_file"""
+
+APPOINTMENT_OUTCOMES_SQL = f"""{_REPORT_CTE},
+a AS (SELECT DISTINCT appt_id, appt_date FROM appt WHERE appt_date >= DATE '2025-01-01'),
+c AS (SELECT appt_id, appt_date, count(DISTINCT (store_id, option_ref)) AS n
+      FROM report WHERE appt_date IS NOT NULL GROUP BY ALL)
+SELECT a.appt_id, a.appt_date, coalesce(c.n, 0) AS n_groups, coalesce(c.n, 0) > 0 AS credited
+FROM a LEFT JOIN c ON a.appt_id IS NOT DISTINCT FROM c.appt_id AND a.appt_date = c.appt_date"""
