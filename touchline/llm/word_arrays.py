@@ -20,8 +20,10 @@ _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
-_ASCII_LOWER = np.arange(256, dtype=np.uint8)
-_ASCII_LOWER[65:91] += 32
+ASCII_LOWER = np.arange(256, dtype=np.uint8)
+ASCII_LOWER[65:91] += 32
+# Lower-case letters and digits only: all other ASCII characters separate words.
+ASCII_BARE = np.where((np.arange(256) < 128) & ~np.isin(ASCII_LOWER, list(b"abcdefghijklmnopqrstuvwxyz0123456789")), 32, ASCII_LOWER).astype(np.uint8)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -130,11 +132,11 @@ class Words:
         return sums[self.first[1:]] - sums[self.first[:-1]]
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Find the words of every text; ``lower`` turns A-Z into a-z first."""
+def split_words(texts: pa.Array, table: np.ndarray | None = None) -> Words:
+    """Find the words of every text; ``table`` replaces each byte first."""
     offsets, data = string_buffers(texts)
-    if lower:
-        data = _ASCII_LOWER[data]
+    if table is not None:
+        data = table[data]
     inside = ~IS_SPACE[data]
     cuts = offsets[(offsets > 0) & (offsets < len(data))]
     begins = inside.copy()
