@@ -38,14 +38,22 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 PATTERN_DOCUMENTS = 4
 LENGTH_CLASSES = 64
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
+CLOSING = b".,;:!?|#$%&*"
 HASH_SLICES = 256
+LATIN_END = "\u0250"
+# Byte-level vocabularies write a byte as the character of that number where it can be
+# printed, and the others in order from 256 on.
+_HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+BYTE_LETTERS = {b: 256 + n for n, b in enumerate(_HIDDEN)}
 _RANKS = 1 << 48
 
 
 class WordTokens:
-    """Token ids of texts, word by word, for tokenizers that drop white space: each
-    distinct word is encoded once and its ids are kept."""
+    """Token ids of texts, word by word, for tokenizers that drop white space and case:
+    each distinct word, in lower case and without closing punctuation, is encoded once
+    and its ids are kept. Words in which that could change the ids are encoded as they
+    are; other tokenizers are refused."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -53,15 +61,51 @@ class WordTokens:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        self.parts: dict[bytes, bytes] = {}
+        self.model = None
+        whole, ab, comma = self._ids([b" Ab,\n AB ", b"ab", b","])
+        if whole != ab + comma + ab:
+            raise ValueError(f"{path} keeps white space or case; its texts cannot be encoded word by word")
+        plain = "ab élan über señor straße".encode().split()
+        by_text, self.model = self._ids(plain), self.tokenizer.model
+        if self._ids(plain) != by_text:
+            self.model = None
+
+    def _ids(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word. A word of Latin letters alone is one token before merging,
+        so the merging model can be asked directly, which is four times faster."""
+        texts = [w.decode("utf-8", "replace").lower() for w in words]
+        plain = [self.model is not None and t.isalpha() and max(t) < LATIN_END for t in texts]
+        other = [w.decode("utf-8", "replace") for w, p in zip(words, plain, strict=True) if not p]
+        encoded = iter(self.tokenizer.encode_batch_fast(other, add_special_tokens=False))
+        ids = [
+            [token.id for token in self.model.tokenize(t.encode().decode("latin-1").translate(BYTE_LETTERS))] if p else next(encoded).ids
+            for t, p in zip(texts, plain, strict=True)
+        ]
+        return [struct.pack(f"<{len(i)}I", *i) for i in ids]
+
+    @staticmethod
+    def _cut(word: bytes) -> tuple[bytes, bytes]:
+        """The word in lower case and its closing punctuation. Only a letter or digit is
+        sure to end a token before punctuation; special tokens begin with ``<``."""
+        if b"<" in word:
+            return word, b""
+        stem = word.rstrip(CLOSING)
+        if stem and stem != word and stem.decode("utf-8", "replace")[-1].isalnum():
+            return stem.lower(), word[len(stem) :]
+        return word.lower(), b""
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
         words = [text.split() for text in texts]
         if len(self.known) > CACHED_WORDS:
             self.known = {}
-        new = list(set(chain.from_iterable(words)) - self.known.keys())
-        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        self.known.update((w, struct.pack(f"<{len(e.ids)}I", *e.ids)) for w, e in zip(new, found, strict=True))
+        if len(self.parts) > CACHED_WORDS:
+            self.parts = {}
+        new = {w: self._cut(w) for w in set(chain.from_iterable(words)) if w not in self.known}
+        parts = [p for p in set(chain.from_iterable(new.values())) if p not in self.parts]
+        self.parts.update(zip(parts, self._ids(parts), strict=True))
+        self.known.update((w, self.parts[stem] + self.parts[end]) for w, (stem, end) in new.items())
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
