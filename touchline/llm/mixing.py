@@ -27,7 +27,8 @@ WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MAX_REPEATS = 2.0
 # Expected copies are counted in whole units of this part of a copy.
-COPY_UNITS = 1 << 30
+UNIT_BITS = 30
+COPY_UNITS = 1 << UNIT_BITS
 HASH_SLICES = 256
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -106,7 +107,7 @@ def mix_copies(
     )
     rank = F.row_number().over(Window.partitionBy(*cell).orderBy("size", "doc_id"))
     end = F.col("start") + F.col("units") * F.col("rank")
-    crossed = F.floor(end / COPY_UNITS) - F.floor((end - F.col("units")) / COPY_UNITS)
+    crossed = F.shiftright(end, UNIT_BITS) - F.shiftright(end - F.col("units"), UNIT_BITS)
     return (
         sizes.withColumn("rank", rank)
         .join(placed, cell)

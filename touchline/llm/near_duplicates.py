@@ -331,6 +331,17 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     return info.join(found, info["doc_id"] == found["id"], "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each component, the one with the smallest ``doc_id``.
+    Documents without words and rows without a ``doc_id`` stay. Of rows that agree in
+    ``doc_id`` and ``text`` one stays."""
+    found = near_duplicate_components(docs)
+    kept = docs.join(found.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti")
+    again = docs.groupBy("doc_id").count().where("doc_id IS NOT NULL AND count > 1").select("doc_id")
+    once = kept.join(again, "doc_id", "left_anti")
+    return once.unionByName(kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(*docs.columns)
+
+
 def near_duplicates_at(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate component of every document."""
     return near_duplicate_components(spark.read.parquet(f"{folder}/documents.parquet"))

@@ -301,11 +301,12 @@ def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     return ranked.mapInArrow(run, f"{schema}, sequence_id bigint, offset bigint")
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Where each piece of each document goes, with a checksum of its ids in place of the
-    ids: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``."""
-    pieces = token_pieces(docs, tokenizer_path, size)
-    return pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), size)
+def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
+    """Where each piece of each document goes: ``doc_id, piece, start, length, ids_crc32,
+    sequence_id, offset``, and with ``with_ids`` the token ids themselves in ``ids``
+    (little-endian 32-bit numbers). Without them far less data moves."""
+    columns = ["doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), *["ids"] * with_ids]
+    return pack_pieces(token_pieces(docs, tokenizer_path, size).select(*columns), size)
 
 
 def packed_documents_at(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:

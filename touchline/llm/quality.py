@@ -153,6 +153,16 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
     return fit_positive_unlabelled(good, mixed, min(max(float(prior), 0.02), 0.98))
 
 
+def keep_good_texts(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` scores at least ``threshold``, all columns kept."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text"):
+            yield batch.filter(pa.array(model.score(batch.column("text")) >= threshold))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def quality_scores_at(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, fitted outside the held-out fold."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
