@@ -1,23 +1,24 @@
 """Join documents whose sets of five-word shingles have a Jaccard similarity of 0.75.
 
 Two such sets of a and b shingles differ in at most (a + b) / 7 of them. Shingles are
-hashed into segments, more of them than that, so linked sets agree on whole segments.
-Sizes fall into bands; a set is cut into the segments of its band, and again into those
-of the next band if a partner may lie there.
+hashed into segments, and each difference can change one segment only, so linked sets
+agree on most of their segments. Sizes fall into bands; a set is cut into the segments
+of its band, and again into those of the next band if a partner may lie there.
 
-Which segments to index is a matter of cost. All segments of a set are put into one
-order that is the same for every document: those with rare shingles first, those made
-up of widespread shingles (licences, shared passages) later, empty ones last. With d
-differences allowed, the first d + 1 of them are enough for linked sets to meet. Sets of
-up to six shingles differ in one shingle at most; the cheaper index for them is the
-whole set and its one-deletion neighbourhood.
+Which segments to index is a matter of cost. All filled segments of a set are put into
+one order that is the same for every document: those with rare shingles first, then by
+how many documents their rarest shingle is in (licences and shared passages come last).
+With d differences allowed, the first d + 1 of them are enough for linked sets to meet.
+Sets of up to six shingles differ in one shingle at most; the cheaper index for them is
+the whole set and its one-deletion neighbourhood.
 
 Documents that meet are compared exactly: first by sizes and by parity sketches, which
 bound the difference from below, then shingle by shingle. Within a group of documents
-that share a segment, each is compared with one of them; only documents that stay apart
-after that are compared with each other. So a large family of near copies costs one
-comparison per document, and no link between different components is lost. Exact copies
-are recognised by a 128-bit checksum of their set.
+that share a segment, each is compared with the most central of them. Only documents
+that are in different components after that are compared with each other, by their
+sketches and in blocks, so that a group of any size is spread over tasks and no row is
+made for a pair that is far apart. No link between different components is lost. Exact
+copies are recognised by a 128-bit checksum of their set.
 
 A document with one to four words has one shingle, all its words; one without words, or
 with a null text, has none and is linked with nothing. Rows that share a ``doc_id``
@@ -41,9 +42,12 @@ from touchline.session import scratch_path
 
 WORDS = 5
 SMALL = 6
-# Shingles in this many documents count as widespread, or more if they were too many.
-WIDESPREAD = 64
+# Shingles in this many documents have their frequency known, or more if they were too many.
+WIDESPREAD = 8
 MOST_WIDESPREAD = 1_000_000
+# Members of a group that are compared with each other in one go, and rows in a task.
+BLOCK_MEMBERS = 2048
+PART_MEMBERS = 50_000
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -98,13 +102,22 @@ def least_difference(a: bytes, b: bytes) -> int:
     return int(np.bitwise_count(x ^ y).sum())
 
 
+def _distinct_sets(first: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(numbers of the texts whose set no earlier text has, their ``first``, ``shingles``)."""
+    _, once = np.unique(np.stack(_checksums(first, shingles)), axis=1, return_index=True)
+    chosen = np.zeros(len(first) - 1, dtype=bool)
+    chosen[once] = True
+    sizes = np.diff(first)
+    return np.flatnonzero(chosen), np.concatenate(([0], np.cumsum(sizes[chosen]))), shingles[np.repeat(chosen, sizes)]
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per document, the first of each slice with the shingles that several of its
-    documents share and their number of documents."""
+    distinct sets share and their number of sets."""
     for batch in text_slices(batches, "text"):
         first, shingles = shingle_sets(batch.column("text"))
         high, low = _checksums(first, shingles)
-        found, times = np.unique(shingles, return_counts=True)
+        found, times = np.unique(_distinct_sets(first, shingles)[2], return_counts=True)
         shared = np.stack((found[times > 1], times[times > 1].astype(np.uint64))).tobytes()
         yield pa.RecordBatch.from_pydict(
             {
@@ -118,9 +131,10 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _widespread(info: DataFrame, shingles: int) -> np.ndarray:
-    """Hashes of widespread shingles in rising order, ``MOST_WIDESPREAD`` at most: no more
-    sets of documents than that can each hold as many shingles as asked for here."""
+def _widespread(info: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes in rising order, log2 of the number of documents) of the most widespread
+    shingles, ``MOST_WIDESPREAD`` at most."""
+    spark = info.sparkSession
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,40 +143,56 @@ def _widespread(info: DataFrame, shingles: int) -> np.ndarray:
                 yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(times)], ["shingle", "docs"])
 
     counted = info.where("shared IS NOT NULL").select("shared").mapInArrow(unpack, "shingle long, docs long").groupBy("shingle").agg(F.sum("docs").alias("docs"))
-    least = max(WIDESPREAD, shingles // MOST_WIDESPREAD)
-    return np.sort(counted.where(F.col("docs") >= least).select("shingle").toArrow()["shingle"].to_numpy().view(np.uint64))
-
-
-def _segment_keys(first: np.ndarray, shingles: np.ndarray, widespread: np.ndarray, band: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    path = scratch_path(spark, "widespread")
+    counted.where(F.col("docs") >= WIDESPREAD).select("shingle", F.floor(F.log2("docs")).cast("int").alias("level")).write.parquet(path)
+    levels = spark.read.parquet(path)
+    total, least = 0, 64
+    for level, number in sorted(levels.groupBy("level").count().collect(), reverse=True):  # one row per power of two
+        total += number
+        if total > MOST_WIDESPREAD:
+            break
+        least = level
+    found = levels.where(F.col("level") >= least).toArrow().sort_by("shingle")
+    shingles = found["shingle"].to_numpy().view(np.uint64)
+    order = np.argsort(shingles)
+    return shingles[order], found["level"].to_numpy().astype(np.uint64)[order]
+
+
+def _segment_keys(first: np.ndarray, shingles: np.ndarray, widespread: tuple[np.ndarray, np.ndarray], band: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(set, key) of the segments that each set puts into the index of its ``band``. A band
     k > 0 holds the sizes from 7 * 2**(k - 1) up to, but not including, twice that."""
     sizes = np.diff(first)
     top = (7 << band) - 1
-    most = 2 * top // 7 + 1
-    segments = most + most // 7 + 4
-    start = np.concatenate(([0], np.cumsum(segments)))
+    start = np.concatenate(([0], np.cumsum(2 * top)))
     set_of = np.repeat(np.arange(len(sizes)), sizes)
     codes = mix(shingles + np.uint64(WORDS))
-    at = start[set_of] + (codes % segments[set_of].astype(np.uint64)).astype(np.int64)
-    rare = np.ones(len(shingles), dtype=bool)
-    if len(widespread):
-        rare = widespread[np.minimum(np.searchsorted(widespread, shingles), len(widespread) - 1)] != shingles
-    content = np.zeros((2, start[-1]), dtype=np.uint64)
-    np.add.at(content[0], at[rare], codes[rare])
-    np.add.at(content[1], at[~rare], codes[~rare])
-    owner = np.repeat(np.arange(len(sizes)), segments)
-    number = np.arange(start[-1]) - start[owner]
-    # The order of cost: rare content, widespread content, none; then by hash.
-    cost = np.where(content[0] != 0, 0, np.where(content[1] != 0, 1, 2)).astype(np.uint64)
-    held = np.where(content[0] != 0, content[0], content[1])
-    keys = (cost << np.uint64(62)) | (mix(held + mix((number * 64 + band[owner] + 1).astype(np.uint64))) >> np.uint64(2))
+    level = np.zeros(len(shingles), dtype=np.uint64)
+    known, levels = widespread
+    if len(known):
+        at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
+        level = np.where(known[at] == shingles, levels[at], level)
+    segment = start[set_of] + (codes % (2 * top[set_of]).astype(np.uint64)).astype(np.int64)
+    order = np.argsort(segment, kind="stable")
+    segment = segment[order]
+    begins = np.flatnonzero(np.concatenate(([True], segment[1:] != segment[:-1])))
+    content, cost = np.add.reduceat(codes[order], begins), np.minimum.reduceat(level[order], begins)
+    segment = segment[begins]
+    owner = np.searchsorted(start, segment, side="right") - 1
+    number = (segment - start[owner]) * 64 + band[owner] + 1
+    keys = (cost << np.uint64(58)) | (mix(content + mix(number.astype(np.uint64))) >> np.uint64(6))
     order = np.argsort(keys)
     order = order[np.argsort(owner[order], kind="stable")]
-    partner = np.minimum(4 * sizes // 3, top)
-    return owner[number < ((sizes + partner) // 7 + 1)[owner]], keys[order][number < ((sizes + partner) // 7 + 1)[owner]]
+    held = np.bincount(owner, minlength=len(sizes))
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(held) - held, held)
+    wanted = (sizes + np.minimum(4 * sizes // 3, top)) // 7 + 1
+    chosen = place < wanted[owner]
+    # Sets crowded into fewer segments than that may agree on none of them, but then a
+    # partner is crowded as well.
+    crowded = np.flatnonzero(held < wanted)
+    return np.concatenate((owner[chosen], crowded)), np.concatenate((keys[order][chosen], mix(band[crowded].astype(np.uint64))))
 
 
-def index_keys(first: np.ndarray, shingles: np.ndarray, widespread: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def index_keys(first: np.ndarray, shingles: np.ndarray, widespread: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """(set, key) entries such that any two linked sets share a key."""
     sizes = np.diff(first)
     own = np.where(sizes > SMALL, np.floor(np.log2(np.maximum(sizes, 7) / 7)).astype(np.int64) + 1, 0)
@@ -184,20 +214,16 @@ def index_keys(first: np.ndarray, shingles: np.ndarray, widespread: np.ndarray)
     return np.concatenate(sets), np.concatenate(keys)
 
 
-def _groups(docs: DataFrame, widespread: np.ndarray, parts: int) -> DataFrame:
-    """Documents that share an index key: ``group_id, first_id, doc_id, members``. Equal
-    groups are returned once; a set that a slice holds several times is entered once."""
+def _groups(docs: DataFrame, widespread: tuple[np.ndarray, np.ndarray], parts: int) -> DataFrame:
+    """Documents that share an index key: ``group_id, doc_id, members``. Equal groups are
+    returned once; a set that a slice holds several times is entered once."""
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             first, shingles = shingle_sets(batch.column("text"))
             ids = batch.column("doc_id").to_numpy()
-            _, once = np.unique(np.stack(_checksums(first, shingles)), axis=1, return_index=True)
-            chosen = np.zeros(len(ids), dtype=bool)
-            chosen[once] = True
-            sizes = np.diff(first)
-            bounds = np.concatenate(([0], np.cumsum(sizes[chosen])))
-            sets, keys = index_keys(bounds, shingles[np.repeat(chosen, sizes)], widespread)
+            chosen, *distinct = _distinct_sets(first, shingles)
+            sets, keys = index_keys(*distinct, widespread)
             yield dealt(keys, {"keys": keys, "ids": ids[chosen][sets]}, parts)
 
     def meet(rows: pa.Table) -> pa.Table:
@@ -224,13 +250,23 @@ def _groups(docs: DataFrame, widespread: np.ndarray, parts: int) -> DataFrame:
         group = np.repeat(np.arange(len(starts)), members)
         rows_kept = kept[group]
         group = group[rows_kept]
-        return pa.table({"group_id": names.view(np.int64)[group], "first_id": ids[starts[group]], "doc_id": ids[rows_kept], "members": members[group]})
+        return pa.table({"group_id": names.view(np.int64)[group], "doc_id": ids[rows_kept], "members": members[group]})
 
     entries = docs.select("doc_id", "text").mapInArrow(enter, "part int, keys binary, ids binary")
-    found = entries.groupBy("part").applyInArrow(meet, "group_id long, first_id long, doc_id long, members long")
+    found = entries.groupBy("part").applyInArrow(meet, "group_id long, doc_id long, members long")
     return found.dropDuplicates(["group_id", "doc_id"])
 
 
+def _with_centres(groups: DataFrame) -> DataFrame:
+    """Add ``centre``, the member of each group that meets most documents in all its groups.
+    Among copies with different edits that is one close to their origin, so that most of
+    them are linked to it."""
+    company = groups.groupBy("doc_id").agg(F.sum("members").alias("company"))
+    centre = F.max(F.struct("company", (-F.col("doc_id")).alias("late")))["late"]
+    centres = groups.join(company, "doc_id").groupBy("group_id").agg((-centre).alias("centre"))
+    return groups.join(centres, "group_id")
+
+
 def _compare(pairs: DataFrame, info: DataFrame, docs: DataFrame, name: str) -> DataFrame:
     """Those of the pairs ``a, b`` that are linked, written to the shared folder."""
     spark = docs.sparkSession
@@ -254,6 +290,14 @@ def _compare(pairs: DataFrame, info: DataFrame, docs: DataFrame, name: str) -> D
     near_path = scratch_path(spark, f"near-{name}")
     paired.mapInArrow(near, "a long, b long, same boolean").write.parquet(near_path)
     close = spark.read.parquet(near_path)
+    links_path = scratch_path(spark, f"links-{name}")
+    _linked(close.where("NOT same").select("a", "b"), docs).unionByName(close.where("same").select("a", "b")).write.parquet(links_path)
+    return spark.read.parquet(links_path)
+
+
+def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Those of the pairs ``a, b`` whose sets of shingles are similar enough."""
+    spark = docs.sparkSession
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
@@ -271,17 +315,65 @@ def _compare(pairs: DataFrame, info: DataFrame, docs: DataFrame, name: str) -> D
                 kept.append(100 * common >= 75 * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    open_pairs = close.where("NOT same").select("a", "b")
-    wanted = open_pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets_path = scratch_path(spark, f"sets-{name}")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets_path = scratch_path(spark, "shingle-sets")
     docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(sets, "id long, shingles binary").write.parquet(sets_path)
     held = spark.read.parquet(sets_path)
-    full = open_pairs.join(held.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b").join(
+    full = pairs.join(held.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b").join(
         held.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a"
     )
-    links_path = scratch_path(spark, f"links-{name}")
-    full.mapInArrow(linked, "a long, b long").unionByName(close.where("same").select("a", "b")).write.parquet(links_path)
-    return spark.read.parquet(links_path)
+    return full.mapInArrow(linked, "a long, b long")
+
+
+def _near_members(ids: np.ndarray, labels: np.ndarray, sizes: np.ndarray, sketches: list[bytes]) -> list[np.ndarray]:
+    """Pairs of members with different labels that their sketches do not rule out."""
+    found = []
+    widths = np.array([len(s) for s in sketches])
+    names, counts = np.unique(labels, return_counts=True)
+    asking = labels != names[counts.argmax()]
+    for width in np.unique(widths):
+        # Linked sets differ in size by a third at most, so one sketch can be twice as long.
+        equal, double = np.flatnonzero(widths == width), np.flatnonzero(widths == 2 * width)
+        held = np.concatenate((equal, double))
+        bits = np.frombuffer(b"".join(sketches[i] for i in equal), dtype=np.uint64).reshape(len(equal), -1)
+        if len(double):
+            longer = np.frombuffer(b"".join(sketches[i] for i in double), dtype=np.uint64).reshape(len(double), 2, -1)
+            bits = np.concatenate((bits, longer[:, 0] ^ longer[:, 1]))
+        for row in np.flatnonzero(asking[held]):
+            others = slice(None) if row < len(equal) else slice(len(equal))
+            one, rest = held[row], held[others]
+            near = np.bitwise_count(bits[others] ^ bits[row]).sum(axis=1, dtype=np.int64) <= (sizes[rest] + sizes[one]) // 7
+            rest = rest[near & (labels[rest] != labels[one])]
+            rest = rest[4 * np.minimum(sizes[rest], sizes[one]) >= 3 * np.maximum(sizes[rest], sizes[one])]
+            found.append(np.stack((np.minimum(ids[rest], ids[one]), np.maximum(ids[rest], ids[one]))))
+    return found
+
+
+def _near_apart(members: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of documents in one group, but with different labels, that may be
+    linked. ``members`` has ``group_id, doc_id, label, n_shingles, sketch``."""
+    blocks = members.groupBy("group_id").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    spread = (
+        members.join(blocks, "group_id")
+        .withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("unit", F.xxhash64("group_id", F.least("own", "other"), F.greatest("own", "other")))
+        .withColumn("part", F.pmod("unit", F.lit(max(1, -(-members.count() // PART_MEMBERS)))).cast("int"))
+        .select("part", "unit", "doc_id", "label", "n_shingles", "sketch")
+    )
+
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("unit")
+        units, ids, labels, sizes = (rows[c].to_numpy() for c in ("unit", "doc_id", "label", "n_shingles"))
+        starts = np.flatnonzero(np.concatenate(([True], units[1:] != units[:-1])))
+        found = [np.empty((2, 0), dtype=np.int64)]
+        for a, b in zip(starts, np.append(starts[1:], len(units)), strict=True):
+            found += _near_members(ids[a:b], labels[a:b], sizes[a:b], rows["sketch"][a:b].to_pylist())
+        pairs = np.unique(np.concatenate(found, axis=1), axis=1)
+        return pa.table({"a": pairs[0], "b": pairs[1]})
+
+    return spread.groupBy("part").applyInArrow(compare, "a long, b long").distinct()
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -300,32 +392,28 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     info = spark.read.parquet(info_path)
     full = info.where("n_shingles > 0 AND doc_id IS NOT NULL")
     shingles = full.agg(F.sum("n_shingles")).first()[0] or 0
-    groups_path = scratch_path(spark, "shingle-groups")
-    _groups(docs.where("doc_id IS NOT NULL"), _widespread(info, shingles), parts_for(shingles / 2)).write.parquet(groups_path)
+    met_path, groups_path = scratch_path(spark, "shingle-groups"), scratch_path(spark, "shingle-centres")
+    _groups(docs.where("doc_id IS NOT NULL"), _widespread(info), parts_for(shingles / 2)).write.parquet(met_path)
+    _with_centres(spark.read.parquet(met_path)).write.parquet(groups_path)
     groups = spark.read.parquet(groups_path)
 
     copies = full.groupBy("n_shingles", "high", "low").agg(F.min("doc_id").alias("a"), F.count("*").alias("copies")).where("copies > 1")
     copied = full.join(copies, ["n_shingles", "high", "low"]).where("doc_id != a").select("a", F.col("doc_id").alias("b"))
-    to_first = groups.where("doc_id != first_id").select(F.col("first_id").alias("a"), F.col("doc_id").alias("b")).distinct()
+    to_centre = groups.where("doc_id != centre").select(F.least("centre", "doc_id").alias("a"), F.greatest("centre", "doc_id").alias("b")).distinct()
     links_path = scratch_path(spark, "links")
-    _compare(to_first, full, docs, "first").unionByName(copied).write.parquet(links_path)
+    _compare(to_centre, full, docs, "centre").unionByName(copied).write.parquet(links_path)
     links = spark.read.parquet(links_path)
     found = _components(links)
 
-    # Documents that stay apart from others of their group, though not from its first.
+    # Documents that stay apart from others of their group, though not from its centre.
     label = F.coalesce("component", "doc_id").alias("label")
-    sizes = full.select("doc_id", "n_shingles")
-    members = groups.where("members > 2").join(found, groups["doc_id"] == found["id"], "left").select("group_id", "first_id", "doc_id", label)
+    members = groups.where("members > 2").join(found, groups["doc_id"] == found["id"], "left").select("group_id", "centre", "doc_id", label)
     split = members.groupBy("group_id").agg(F.min("label").alias("l"), F.max("label").alias("h")).where("l < h").select("group_id")
-    apart_path = scratch_path(spark, "apart")
-    members.join(split, "group_id").where("doc_id != first_id").join(sizes, "doc_id").write.parquet(apart_path)
-    apart = spark.read.parquet(apart_path)
-    x, y = apart.alias("x"), apart.alias("y")
-    apart_pairs = x.join(
-        y,
-        F.expr("x.group_id = y.group_id AND x.label < y.label AND 4 * least(x.n_shingles, y.n_shingles) >= 3 * greatest(x.n_shingles, y.n_shingles)"),
-    ).select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
-    more = _compare(apart_pairs.distinct(), full, docs, "apart")
+    apart_path, near_path, more_path = (scratch_path(spark, name) for name in ("apart", "near-apart", "links-apart"))
+    members.join(split, "group_id").where("doc_id != centre").join(full.select("doc_id", "n_shingles", "sketch"), "doc_id").write.parquet(apart_path)
+    _near_apart(spark.read.parquet(apart_path)).write.parquet(near_path)
+    _linked(spark.read.parquet(near_path), docs).write.parquet(more_path)
+    more = spark.read.parquet(more_path)
     if not more.isEmpty():
         found = _components(links.unionByName(more))
     return info.join(found, info["doc_id"] == found["id"], "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
@@ -336,8 +424,10 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     Documents without words and rows without a ``doc_id`` stay. Of rows that agree in
     ``doc_id`` and ``text`` one stays."""
     found = near_duplicate_components(docs)
-    kept = docs.join(found.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti")
+    kept = docs.join(found.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
     again = docs.groupBy("doc_id").count().where("doc_id IS NOT NULL AND count > 1").select("doc_id")
+    if again.isEmpty():
+        return kept  # the usual case, in which the texts move once
     once = kept.join(again, "doc_id", "left_anti")
     return once.unionByName(kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(*docs.columns)
 
