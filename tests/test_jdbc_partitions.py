@@ -16,7 +16,7 @@ from touchline.sources.jdbc import connection_properties, partition_predicates
 from touchline.sources.tables import read_web_appointments
 
 
-@pytest.mark.parametrize("lower,upper,parts", [(0, 1000, 4), (5000, 6000, 7), (-10, 10, 3), (0, 2**31, 16), (3, 3, 5)])
+@pytest.mark.parametrize("lower,upper,parts", [(0, 1000, 4), (5000, 6000, 7), (-10, 10, 3), (0, 2**31, 16), (3, 3, 5), (3, 4, 5), (3, 5, 2)])
 def test_predicates_cover_each_row_once(spark, sf001, lower, upper, parts):
     appts = read_web_appointments(spark, sf001)
     extra = spark.createDataFrame([(None, None, None, None, None)] * 2, appts.schema)

@@ -6,7 +6,6 @@ import os
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from compare import as_bag, assert_same_bag, duckdb_views
 from touchline import schemas
@@ -43,7 +42,7 @@ def test_export_job_reports_rows_and_size(spark, sf0001, scratch):
     assert as_bag(jobs.read_export(spark, out).collect()) == as_bag(expected.collect())
     # A second run replaces the export for readers instead of appending to it.
     jobs.attribution_export_job(spark, sf0001, out)
-    assert jobs.read_export(spark, out).count() == row.n_rows
+    assert spark.read.csv(out, header=True, multiLine=True, escape='"').count() == row.n_rows
 
 
 def test_export_size_is_exact_bytes(spark, scratch):
@@ -83,15 +82,19 @@ def test_empty_report_writes_header_only(spark, scratch):
     assert scan_csv(spark, folder, schemas.REPORT).count() == 0
 
 
-def test_uncommitted_attempt_is_never_read(spark, sf0001, scratch):
+@pytest.mark.parametrize("step", ["load_appointments", "first_touch_attribution", "csv_writer", "export_size_kib", "_publish"])
+def test_stopped_run_leaves_the_export_and_no_copies(spark, sf0001, scratch, monkeypatch, step):
     out = f"{scratch}/export"
     jobs.attribution_export_job(spark, sf0001, out)
     clean = as_bag(jobs.read_export(spark, out).collect())
-    # A stopped attempt: a version folder with partial output and no commit record.
-    partial = snapshots.new_version_path(out)
-    sink_csv(spark.createDataFrame([("junk",)] * 3, "option_ref string").select(
-        "option_ref", *[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.REPORT.fields[1:]]
-    ), partial)
+
+    def stop(*_, **__):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(jobs, step, stop)
+        jobs.attribution_export_job(spark, sf0001, out)
     assert as_bag(jobs.read_export(spark, out).collect()) == clean
+    assert os.listdir(scratch.removeprefix("file:")) == ["export"]
     jobs.attribution_export_job(spark, sf0001, out)
     assert as_bag(jobs.read_export(spark, out).collect()) == clean

@@ -27,6 +27,8 @@ def cast_float(col: Column | str) -> Column:
 
 
 def cast_int(col: Column | str) -> Column:
-    """32-bit integer; out-of-range or malformed values fail under ANSI mode."""
+    """32-bit integer; out-of-range or malformed values fail in any session."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.cast("int")
+    fits = F.coalesce(c.cast("double").between(-(2.0**31), 2.0**31 - 1), F.lit(False))
+    problem = F.raise_error(F.concat(F.lit("not a 32-bit integer: "), c.cast("string"))).cast("int")
+    return F.when(c.isNull() | fits, c.cast("int")).otherwise(problem)

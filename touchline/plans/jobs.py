@@ -1,18 +1,19 @@
 """Batch jobs: staged snapshots, the audited CSV export and its restart behaviour.
 
-The export job is a full refresh. It first stages both typed extracts as snapshots
-under a run-specific folder, so the attribution reads one consistent copy and a
-source failure happens before the old export is touched. It then writes the report
-as CSV into a new version folder of the export location, reads that folder back,
-checks the record count against the rows of the staged report, and only then
-commits the version. Readers of the export therefore see the previous export whole
-until the new one is committed, and a stopped attempt leaves an uncommitted folder
-that readers never resolve; running the job again yields the clean-run export.
+The export job is a full refresh. It first stages both typed extracts under a
+run-specific folder, so the attribution reads one consistent copy and a source failure
+happens before the old export is touched. It then writes the report as CSV into a new
+folder beside the export, reads that back, checks the record count against the rows of
+the staged report, and only then puts the new folder in the export's place. Any CSV
+reader given the location so finds the rows of one run only. The earlier export is moved
+aside, to a sibling folder that begins with an underscore; staged copies are removed
+when the run ends, also after a failure. A stopped run leaves the export as it was.
 """
 
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from touchline import schemas
 from touchline.plans.attribution import DEFAULT_MONTHS, DEFAULT_SINCE, first_touch_attribution, report_at
 from touchline.session import scratch_path
-from touchline.sources import snapshots
+from touchline.sources import files, snapshots
 from touchline.sources.csv import csv_writer, scan_csv
 from touchline.sources.tables import load_appointments, load_options, read_quote_options, read_web_appointments
 
@@ -39,11 +40,31 @@ def staged_snapshot_refresh(spark: SparkSession, source_location: str, snapshot_
 
 
 def read_export(spark: SparkSession, out_path: str) -> DataFrame:
-    """The records of the current committed export at ``out_path``."""
-    current = snapshots.current_version(spark, out_path)
-    if current is None:
-        raise FileNotFoundError(f"no committed export at {out_path}")
-    return scan_csv(spark, current[0], schemas.REPORT)
+    """The records of the current export at ``out_path``."""
+    return scan_csv(spark, out_path, schemas.REPORT)
+
+
+def staging_path(out_path: str) -> str:
+    """A fresh folder beside the export for the CSV of one run."""
+    return _beside(out_path, "new")
+
+
+def _beside(out_path: str, purpose: str) -> str:
+    parent, _, name = out_path.rstrip("/").rpartition("/")
+    return f"{parent}/_{name}-{purpose}-{time.time_ns():020d}-{uuid.uuid4().hex}"
+
+
+def _publish(spark: SparkSession, fresh: str, out_path: str) -> None:
+    """Put the folder ``fresh`` in the place of the export, which is moved aside."""
+    earlier = _beside(out_path, "replaced") if files.exists(spark, out_path) else None
+    if earlier:
+        files.rename(spark, out_path, earlier)
+    try:
+        files.rename(spark, fresh, out_path)
+    except BaseException:
+        if earlier:
+            files.rename(spark, earlier, out_path)
+        raise
 
 
 def export_size_kib(spark: SparkSession, folder: str) -> float:
@@ -58,40 +79,45 @@ def export_row_count(spark: SparkSession, folder: str) -> int:
     return scan_csv(spark, folder, schemas.REPORT).count()
 
 
-def attribution_export_job(
-    spark: SparkSession,
-    source_location: str,
+def export_attribution(
+    options: DataFrame,
+    appointments: DataFrame,
     out_path: str,
     since: str = DEFAULT_SINCE,
     months: int = DEFAULT_MONTHS,
     single_file: bool = False,
-    run_root: str | None = None,
 ) -> DataFrame:
-    """Full refresh: stage, attribute, export CSV, verify, publish; report one row of
-    (n_rows, size_kib, seconds). Raises when a source or the write fails, or when
-    the export read back does not hold the rows written."""
-    started = time.monotonic()
-    run_root = run_root or scratch_path(spark, "export-run")
-    options, _ = snapshots.write_snapshot(load_options(read_quote_options(spark, source_location)), run_root, "options")
-    appts, _ = snapshots.write_snapshot(
-        load_appointments(read_web_appointments(spark, source_location)), run_root, "appointments"
-    )
-    # The report is staged too: its row count then comes from Parquet footers, and
-    # the CSV is written from a fixed copy rather than by recomputing the join.
-    report, n_written = snapshots.write_snapshot(first_touch_attribution(options, appts, since, months), run_root, "report")
-
-    version = snapshots.new_version_path(out_path)
-    csv_writer(report, single_file).mode("errorifexists").save(version)
-    seconds = round(time.monotonic() - started, 1)
-
-    n_read = export_row_count(spark, version)
-    if n_read != n_written:
-        raise RuntimeError(f"export at {version} holds {n_read} records, {n_written} were written")
-    size_kib = export_size_kib(spark, version)
-    snapshots.commit_version(spark, out_path, version, n_written)
+    """Full refresh from raw option and appointment rows, wherever they are read from
+    (table folders, a remote query): stage, attribute, export CSV, verify, publish. Reports
+    one row of (n_rows, size_kib, seconds). Raises when a source or the write fails, or
+    when the export read back does not hold the rows written."""
+    spark, started = options.sparkSession, time.monotonic()
+    run_root, fresh = scratch_path(spark, "export-run"), staging_path(out_path)
+    try:
+        opts, _ = snapshots.write_snapshot(load_options(options), run_root, "options")
+        appts, _ = snapshots.write_snapshot(load_appointments(appointments), run_root, "appointments")
+        # The report is staged too: its row count then comes from Parquet footers, and
+        # the CSV is written from a fixed copy rather than by recomputing the join.
+        report, n_written = snapshots.write_snapshot(first_touch_attribution(opts, appts, since, months), run_root, "report")
+        csv_writer(report, single_file).mode("errorifexists").save(fresh)
+        seconds = round(time.monotonic() - started, 1)
+        n_read = export_row_count(spark, fresh)
+        if n_read != n_written:
+            raise RuntimeError(f"export at {fresh} holds {n_read} records, {n_written} were written")
+        size_kib = export_size_kib(spark, fresh)
+        _publish(spark, fresh, out_path)
+    finally:
+        # Both folders were made by this run; after publishing, ``fresh`` is gone.
+        files.delete(spark, run_root)
+        files.delete(spark, fresh)
     return spark.createDataFrame([(n_read, size_kib, float(seconds))], "n_rows long, size_kib double, seconds double")
 
 
+def attribution_export_job(spark: SparkSession, source_location: str, out_path: str, **options) -> DataFrame:
+    """:func:`export_attribution` over the tables in a folder."""
+    return export_attribution(read_quote_options(spark, source_location), read_web_appointments(spark, source_location), out_path, **options)
+
+
 def report_csv_round_trip(report: DataFrame, folder: str) -> DataFrame:
     """Write ``report`` as CSV into the new folder ``folder`` and read it back typed."""
     csv_writer(report).mode("errorifexists").save(folder)

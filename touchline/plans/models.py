@@ -95,10 +95,10 @@ def conversion_features(options: DataFrame, appointments: DataFrame, since: str
 
 
 def order_conversion_model(options: DataFrame, appointments: DataFrame, since: str = DEFAULT_SINCE) -> DataFrame:
-    """Held-out options with their learned order probability."""
+    """Every option since the cutoff with its learned order probability. The model is
+    fitted on four fifths of the groups; ``held_out`` marks the options of the others."""
     feats = conversion_features(options, appointments, since)
     train = feats.where(~holdout("store_file", "option_ref"))
-    test = feats.where(holdout("store_file", "option_ref"))
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCol="store_key", outputCol="store_idx", handleInvalid="keep"),
@@ -113,20 +113,22 @@ def order_conversion_model(options: DataFrame, appointments: DataFrame, since: s
         ]
     )
     model = pipeline.fit(train)
-    scored = model.transform(test)
+    scored = model.transform(feats)
     return scored.select(
         "store_file",
         "option_ref",
         F.col("first_quote_date").alias("quote_date"),
         vector_to_array("probability")[1].alias("p_order"),
         (F.col("ordered") == 1).alias("ordered"),
+        holdout("store_file", "option_ref").alias("held_out"),
     )
 
 
 def touch_to_order_lag_model(report: DataFrame, prior_weight: float = 20.0) -> DataFrame:
     """Expected days from first touch to order per (store, season), learned from the
-    attributed orders of the training groups; season is the quarter of the order."""
-    touched = report.where(F.col("appt_date").isNotNull() & ~holdout("store_id", "option_ref")).select(
+    attributed orders of ``report``; season is the quarter of the order. Cells with few
+    orders lean towards the mean of their season."""
+    touched = report.where(F.col("appt_date").isNotNull()).select(
         "store_id",
         F.quarter("order_date").alias("season"),
         F.datediff("order_date", "appt_date").cast("double").alias("days"),

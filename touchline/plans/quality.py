@@ -37,7 +37,7 @@ def contact_key_quality(quote_options: DataFrame, web_appointments: DataFrame) -
             not_canonical = present & (c != F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", "")))
             placeholder = F.lit(False)
         else:
-            not_canonical = present & ~c.rlike(r"^[0-9]{10}$")
+            not_canonical = present & ~c.rlike(r"\A[0-9]{10}\z")
             placeholder = c == PLACEHOLDER_PHONE
         return [
             F.struct(

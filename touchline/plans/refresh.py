@@ -11,6 +11,7 @@ other groups keep their rows.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from touchline.operators.matching import explode_keys
 from touchline.operators.ranking import null_safe_join
 from touchline.plans.attribution import DEFAULT_MONTHS, DEFAULT_SINCE, first_touch_attribution
 from touchline.session import scratch_path
-from touchline.sources import snapshots
+from touchline.sources import files, snapshots
 from touchline.sources.group_table import GroupReplaceTable
 from touchline.sources.tables import load_appointments, load_options, read_quote_options, read_web_appointments
 
@@ -121,29 +122,33 @@ def incremental_attribution_refresh(
     spark: SparkSession,
     source_location: str,
     table_location: str,
-    watermark: dt.datetime = DEFAULT_WATERMARK,
+    until: dt.datetime | None = None,
 ) -> DataFrame:
-    """Build the report from rows written before ``watermark``, then upsert the rows
-    written at or after it (applied twice, to show the second pass changes nothing)."""
-    raw_opts = read_quote_options(spark, source_location)
-    raw_appts = read_web_appointments(spark, source_location)
-    wm = F.lit(watermark)
+    """Bring the report table up to date with the source rows written before ``until``
+    (None: all) and return the report.
+
+    What is new is the difference between the source and the rows that the table already
+    holds, so late rows are found whatever their stamp, and a run without new rows
+    changes nothing.
+    """
+    options, appointments = read_quote_options(spark, source_location), read_web_appointments(spark, source_location)
+    if until is not None:
+        options, appointments = (rows.where(F.col("updated_at") < F.lit(until)) for rows in (options, appointments))
     table = attribution_table(spark, table_location)
-    before = f"updated_at<{watermark.isoformat()}"
-    after = f"updated_at>={watermark.isoformat()}"
-    apply_attribution_changes(
-        table, before,
-        load_options(raw_opts.where(F.col("updated_at") < wm)),
-        load_appointments(raw_appts.where(F.col("updated_at") < wm)),
-    )
-    for _ in range(2):
-        apply_attribution_changes(
-            table, after,
-            load_options(raw_opts.where(F.col("updated_at") >= wm)),
-            load_appointments(raw_appts.where(F.col("updated_at") >= wm)),
-        )
+    state, staged = table.state(), scratch_path(spark, "refresh-changes")
+    for name, rows in (("options", load_options(options)), ("appointments", load_appointments(appointments))):
+        rows.exceptAll(table.input(name, state)).write.parquet(f"{staged}/{name}")
+    changes = [spark.read.parquet(f"{staged}/{name}") for name in ("options", "appointments")]
+    if not all(rows.isEmpty() for rows in changes):
+        apply_attribution_changes(table, uuid.uuid4().hex, *changes)
+    files.delete(spark, staged)
     return table.result()
 
 
 def incremental_attribution_refresh_at(spark: SparkSession, location: str) -> DataFrame:
-    return incremental_attribution_refresh(spark, location, scratch_path(spark, "attribution-table"))
+    """The report built from the rows before the default watermark, then refreshed twice
+    from the whole tables; the last run finds nothing new."""
+    table = scratch_path(spark, "attribution-table")
+    incremental_attribution_refresh(spark, location, table, DEFAULT_WATERMARK)
+    incremental_attribution_refresh(spark, location, table)
+    return incremental_attribution_refresh(spark, location, table)

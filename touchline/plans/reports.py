@@ -127,9 +127,12 @@ def lookback_sensitivity(options: DataFrame, appointments: DataFrame, since=DEFA
         F.count(F.lit(1)).alias("_n"),
         F.max(F.col("appt_date").isNotNull().cast("int")).alias("_matched"),
     )
-    return per_group.groupBy(F.col("lookback_months").cast("int").alias("lookback_months")).agg(
-        F.sum("_n").cast("long").alias("n_report_rows"),
-        F.sum("_matched").cast("long").alias("n_matched_groups"),
+    counts = per_group.groupBy("lookback_months").agg(F.sum("_n").alias("_n"), F.sum("_matched").alias("_matched"))
+    every_length = options.sparkSession.range(1, max_months + 1).select(F.col("id").cast("int").alias("lookback_months"))
+    return every_length.join(counts, "lookback_months", "left").select(
+        "lookback_months",
+        F.coalesce("_n", F.lit(0)).cast("long").alias("n_report_rows"),
+        F.coalesce("_matched", F.lit(0)).cast("long").alias("n_matched_groups"),
     )
 
 

@@ -26,6 +26,8 @@ def partition_predicates(column: str, lower: int, upper: int, num_partitions: in
     step = max(1, (upper - lower) // num_partitions)
     bounds = [lower + i * step for i in range(1, num_partitions)]
     bounds = sorted(set(b for b in bounds if lower < b < upper))
+    if not bounds:
+        return ["1 = 1"]
     preds = [f"{column} < {bounds[0]} OR {column} IS NULL"]
     preds += [f"{column} >= {lo} AND {column} < {hi}" for lo, hi in zip(bounds, bounds[1:])]
     preds.append(f"{column} >= {bounds[-1]}")
