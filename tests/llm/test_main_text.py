@@ -23,6 +23,28 @@ def test_article_without_its_surroundings():
     ]
 
 
+def test_hints_around_the_content_do_not_count():
+    article = main_text(PAGE)
+    for old, new in [
+        ("<article>", '<article class="post category-social">'),
+        ("<article>", '<article class="post social">'),
+        ("<body>", '<body><div class="has-sidebar">'),
+        ("<body>", '<body><div id="sidebar-layout">'),
+        ("<body>", '<body><form id="page">'),
+        ("<body>", '<body><form class="login"><div class="widget">'),
+    ]:
+        assert main_text(PAGE.replace(old, new)) == article, new
+    plain = PAGE.replace("<article>", '<div class="social">').replace("</article>", "</div>")
+    assert main_text(plain) == article
+
+
+def test_long_comments_and_lone_notices_stay_out():
+    # Invented comments, together far longer than the article.
+    comments = "".join(f'<article class="comment-body"><p>{n} I went there as well and I liked it very much. </p></article>' for n in range(40))
+    assert main_text(PAGE.replace('<div id="comments">', '<div id="comments">' + comments)) == main_text(PAGE)
+    assert main_text('<body><main><div class="cookie-notice"><p>We use cookies to make this site work for you.</p></div></main>') == ""
+
+
 def test_cut_is_the_cheapest():
     from itertools import product
 

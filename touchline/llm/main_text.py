@@ -8,6 +8,10 @@ under one parent element, are linked to each other, so that it costs something t
 separate them. The cheapest cut between the terminals labels all blocks at once: a short
 line inside an article stays, a long text inside a menu goes.
 
+Forms and telling class names count against the text in them only where they set it apart
+from the content. Around the content itself (a page in one form, an article of the class
+``social``) they say nothing and do not count.
+
 Each page is handled alone and whole. Null and empty pages, and pages without content,
 give an empty text. Repeated rows give repeated results.
 """
@@ -17,6 +21,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,24 +38,48 @@ VOID_TAGS = frozenset(["hr"])
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}}
 
 # Evidence in whole points: above 0 for content, below 0 for boilerplate.
-TAG_POINTS = {"article": 60, "main": 40, "nav": -300, "footer": -300, "aside": -300, "form": -300, "menu": -300, "dialog": -300, "header": -120}
-HINT_POINTS = -400
+TAG_POINTS = {"article": 60, "main": 40, "nav": -300, "footer": -300, "aside": -300, "menu": -300, "dialog": -300, "header": -120}
+FORM_POINTS, HINT_POINTS = -300, -400
 HINTS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright disqus "
     "footer login masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promoted "
     "related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Names that begin so tell what a page has or is about, not what the element is.
+ABOUT = frozenset("has have is no not with without cat category tag topic type format status layout template".split())
 BESIDE, SAME_PARENT = 10, 25
+PARAGRAPH_CHARS = 200
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+def _is_hinted(attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether a class, id or role names a part beside the content."""
+    for name in (n for key, value in attrs if key in ("class", "id", "role") and value for n in value.split()):
+        words = [w.lower() for w in _WORD.findall(name)]
+        if words and words[0] not in ABOUT and not HINTS.isdisjoint(words):
+            return True
+    return False
+
+
+class _Block(NamedTuple):
+    text: str
+    points: int
+    parent: int
+    doubt: int  # the innermost doubtful element around it, 0 for none
+    own_chars: int  # without link text
+    article: int  # the innermost doubtful element around or at its article or main element, -1 without one
+    is_title: bool
+
+
 class _Blocks(HTMLParser):
-    """Collects ``(text, points, parent)`` of each block of a page."""
+    """Collects the blocks of a page, and the ``(outer one, points)`` of its doubtful
+    elements: those that a form tag or a name marks as boilerplate."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, int]] = []
-        self.open: list[tuple[str, int, int, bool]] = [("", 0, 0, False)]
+        self.blocks: list[_Block] = []
+        self.doubts: list[tuple[int, int]] = [(0, 0)]
+        self.open: list[tuple[str, int, int, int, int]] = [("", 0, 0, -1, 0)]
         self.elements = 0
         self.hidden = ""
         self.in_link = False
@@ -60,12 +89,13 @@ class _Blocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            tag, points, element, _ = self.open[-1]
+            tag, points, element, article, doubt = self.open[-1]
             parent = self.open[-2][2] if len(self.open) > 1 and tag not in ("div", "section", "article", "main", "body") else element
             own = min(len(text) // 8, 30) + 10 * text.endswith((".", "!", "?", ":", '"')) - 2
             own += 20 if tag in ("h1", "h2", "h3") else 0
             own -= 60 * min(self.link_chars, len(text)) // len(text)
-            self.blocks.append((text, points + own, parent))
+            own_chars = max(len(text) - self.link_chars, 0)
+            self.blocks.append(_Block(text, points + own, parent, doubt, own_chars if points >= 0 else 0, article, tag == "h1"))
         self.parts, self.link_chars, self.in_link = [], 0, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -80,13 +110,15 @@ class _Blocks(HTMLParser):
                 self.open.pop()
             if tag in VOID_TAGS:
                 return
-            _, points, _, inside = self.open[-1]
-            named = {w.lower() for name, value in attrs if name in ("class", "id", "role") and value for w in _WORD.findall(value)}
+            _, points, _, article, doubt = self.open[-1]
             # The heading part of an article belongs to it; that of the page does not.
-            points += 0 if tag == "header" and inside else TAG_POINTS.get(tag, 0)
-            points += HINT_POINTS if named & HINTS and tag not in ("html", "body") else 0
+            points += 0 if tag == "header" and article >= 0 else TAG_POINTS.get(tag, 0)
+            against = (FORM_POINTS if tag == "form" else 0) + (HINT_POINTS if tag not in ("html", "body") and _is_hinted(attrs) else 0)
+            if against:
+                self.doubts.append((doubt, against))
+                doubt = len(self.doubts) - 1
             self.elements += 1
-            self.open.append((tag, points, self.elements, inside or tag in ("article", "main")))
+            self.open.append((tag, points, self.elements, doubt if tag in ("article", "main") else article, doubt))
         elif tag == "a":
             self.in_link = True
         elif tag == "br":
@@ -111,6 +143,48 @@ class _Blocks(HTMLParser):
                 self.link_chars += len(data.strip())
 
 
+def doubt_points(blocks: list[_Block], doubts: list[tuple[int, int]]) -> list[int]:
+    """What each doubtful element, with those around it, counts against the text in it.
+
+    The content is looked for in the element with the most text of its own among those in
+    the fewest doubtful ones; an article outweighs one of these. A doubtful element holds
+    the content if two of these are in it: that text, an article around that text, the
+    first h1, text of a paragraph's length. It then does not count.
+    """
+    depth, chars = [0] * len(doubts), [0] * len(doubts)
+    for at in range(1, len(doubts)):
+        depth[at] = depth[doubts[at][0]] + 1
+    texts: dict[tuple[int, int, int], int] = {}
+    for block in blocks:
+        chars[block.doubt] += block.own_chars
+        place = (block.doubt, block.article, block.parent)
+        texts[place] = texts.get(place, 0) + block.own_chars
+    for at in range(len(doubts) - 1, 0, -1):
+        chars[doubts[at][0]] += chars[at]
+
+    signs = [0] * len(doubts)
+
+    def add_sign(at: int) -> None:
+        while at > 0:
+            signs[at] += 1
+            at = doubts[at][0]
+
+    most = max(texts.values(), default=0)
+    if most:
+        large = [place for place, size in texts.items() if 4 * size >= most]
+        doubt, article, _ = min(large, key=lambda place: (2 * depth[place[0]] - 3 * (place[1] >= 0), -texts[place]))
+        add_sign(doubt)
+        add_sign(article)
+    add_sign(next((block.doubt for block in blocks if block.is_title), 0))
+
+    counted = [0] * len(doubts)
+    for at in range(1, len(doubts)):
+        outer, points = doubts[at]
+        holds_content = signs[at] > 0 and signs[at] + (chars[at] >= PARAGRAPH_CHARS) >= 2
+        counted[at] = counted[outer] + (0 if holds_content else points)
+    return counted
+
+
 def content_side(points: list[int], links: list[dict[int, int]]) -> list[bool]:
     """Which nodes the minimum cut leaves with the content terminal.
 
@@ -159,13 +233,14 @@ def main_text(html: str) -> str:
     parser.end_block()
     links: list[dict[int, int]] = [{} for _ in parser.blocks]
     last_of: dict[int, int] = {}
-    for at, (_, _, parent) in enumerate(parser.blocks):
-        for other, strength in ((at - 1, BESIDE), (last_of.get(parent, -1), SAME_PARENT)):
+    for at, block in enumerate(parser.blocks):
+        for other, strength in ((at - 1, BESIDE), (last_of.get(block.parent, -1), SAME_PARENT)):
             if other >= 0:
                 links[at][other] = links[other][at] = links[at].get(other, 0) + strength
-        last_of[parent] = at
-    kept = content_side([points for _, points, _ in parser.blocks], links)
-    return "\n\n".join(text for (text, _, _), keep in zip(parser.blocks, kept, strict=True) if keep)
+        last_of[block.parent] = at
+    against = doubt_points(parser.blocks, parser.doubts)
+    kept = content_side([block.points + against[block.doubt] for block in parser.blocks], links)
+    return "\n\n".join(block.text for block, keep in zip(parser.blocks, kept, strict=True) if keep)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
