@@ -14,7 +14,8 @@ share costs one entry per block. What comes back to a block are the hashes that
 to it; memory follows the size of a block (or of one long text).
 
 Runs are compared by 64-bit hashes of their words. Null and empty texts have no words.
-Of rows that share a ``doc_id`` one counts as the earlier. An empty table gives no rows.
+Of rows that share a ``doc_id`` one counts as the earlier. Rows with a null ``doc_id`` come
+after all others, and share that place. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -48,22 +49,24 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for number, batch in enumerate(text_slices(batches, "text")):
         offsets, data = string_buffers(batch.column("text"))
         words = split_words(batch.column("text"))
+        ids = batch.column("doc_id")
         yield pa.RecordBatch.from_pydict(
             {
                 "block": pa.array([(task << 24) + number]),
                 "n_words": pa.array([len(words.starts)]),
-                "ids": pa.array([batch.column("doc_id").to_numpy().astype(np.int64).tobytes()], pa.binary()),
+                "ids": pa.array([ids.fill_null(0).to_numpy().tobytes()], pa.binary()),
+                "no_id": pa.array([ids.is_null().to_numpy(zero_copy_only=False).tobytes()], pa.binary()),
                 "offsets": pa.array([offsets.tobytes()], pa.binary()),
                 "texts": pa.array([zstandard.compress(data.tobytes(), 3)], pa.binary()),
             }
         )
 
 
-def _unpack(row: dict) -> tuple[np.ndarray, Words]:
-    """(document ids, words) of a block."""
+def _unpack(row: dict) -> tuple[np.ndarray, np.ndarray, Words]:
+    """(document ids, which of them are null, words) of a block."""
     data, offsets = zstandard.decompress(row["texts"]), np.frombuffer(row["offsets"], dtype=np.int64)
     texts = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(row["offsets"]), pa.py_buffer(data)])
-    return np.frombuffer(row["ids"], dtype=np.int64), split_words(texts)
+    return np.frombuffer(row["ids"], dtype=np.int64), np.frombuffer(row["no_id"], dtype=bool), split_words(texts)
 
 
 def _anchors(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -85,9 +88,10 @@ def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(steps[:-1]) > 0
 
 
-def _later(keys: np.ndarray, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Which entries have an equal key at a smaller id, or the same id and an earlier place."""
-    order = np.lexsort((at, ids, keys))
+def _later(keys: np.ndarray, ids: np.ndarray, no_id: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Which entries have an equal key at a smaller id, or the same id and an earlier place.
+    Null ids are the largest."""
+    order = np.lexsort((at, ids, no_id, keys))
     later = np.zeros(len(keys), dtype=bool)
     later[order[1:]] = keys[order[1:]] == keys[order[:-1]]
     return later
@@ -112,7 +116,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     words, how many of them went, and the others joined by single spaces."""
     spark = docs.sparkSession
     path = scratch_path(spark, "passage-blocks")
-    packed = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_pack, "block long, n_words long, ids binary, offsets binary, texts binary")
+    packed = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_pack, "block long, n_words long, ids binary, no_id binary, offsets binary, texts binary")
     packed.write.parquet(path)
     blocks = spark.read.parquet(path)
     total = blocks.agg(F.sum("n_words")).first()[0] or 0
@@ -121,7 +125,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     def enter_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                _, words = _unpack(row)
+                _, _, words = _unpack(row)
                 keys = np.unique(_anchors(words, words.hashes())[1])
                 # The part and the lower half tell keys apart well enough for a first look.
                 out = dealt(keys, {"keys": keys.astype(np.uint32)}, parts)
@@ -136,7 +140,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     def enter_runs(held: pa.Table, answers: pa.Table) -> pa.Table:
         row = held.to_pylist()[0]
-        ids, words = _unpack(row)
+        ids, no_id, words = _unpack(row)
         hashes = words.hashes()
         at, keys = _anchors(words, hashes)
         part_of = (keys >> np.uint64(20)) % np.uint64(parts)
@@ -145,9 +149,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         near = _covered(np.maximum(at[met] - PERIOD + 1, begins[at[met]]), at[met] + 1, len(hashes))
         starts = np.flatnonzero(near & (words.left() >= RUN_WORDS))
         runs = window_hashes(hashes, RUN_WORDS)[starts] if len(starts) else np.empty(0, dtype=np.uint64)
-        run_ids, places = ids[words.text_of[starts]], starts - begins[starts]
-        first = ~_later(runs, run_ids, starts)
-        out = dealt(runs[first], {"keys": runs[first], "ids": run_ids[first], "places": places[first].astype(np.int32)}, parts)
+        text_of, places = words.text_of[starts], starts - begins[starts]
+        first = ~_later(runs, ids[text_of], no_id[text_of], starts)
+        columns = {"keys": runs, "ids": ids[text_of], "no_id": no_id[text_of], "places": places.astype(np.int32)}
+        out = dealt(runs[first], {name: values[first] for name, values in columns.items()}, parts)
         return pa.Table.from_batches([out.append_column("block", pa.array(np.full(out.num_rows, row["block"])))])
 
     def meet_runs(rows: pa.Table) -> pa.Table:
@@ -156,23 +161,24 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         places = gathered(rows, "places", np.int32)[met].astype(np.int64)
         order = np.argsort(blocks_of[met], kind="stable")  # of equal ids and places the smaller block is earlier
         met, places = met[order], places[order]
-        late = met[_later(keys[met], gathered(rows, "ids", np.int64)[met], places)]
+        late = met[_later(keys[met], gathered(rows, "ids", np.int64)[met], gathered(rows, "no_id", np.bool_)[met], places)]
         return _by_block(blocks_of[late], keys[late])
 
     def finish(held: pa.Table, answers: pa.Table) -> pa.Table:
-        ids, words = _unpack(held.to_pylist()[0])
+        ids, no_id, words = _unpack(held.to_pylist()[0])
         starts = np.flatnonzero(words.left() >= RUN_WORDS)
         runs = window_hashes(words.hashes(), RUN_WORDS)[starts] if len(starts) else np.empty(0, dtype=np.uint64)
         late = _is_among(runs, gathered(answers, "keys", np.uint64))
         again = np.flatnonzero(repeated(runs))
-        late[again] |= _later(runs[again], ids[words.text_of[starts[again]]], starts[again])
+        text_of = words.text_of[starts[again]]
+        late[again] |= _later(runs[again], ids[text_of], no_id[text_of], starts[again])
         removed = _covered(starts[late], starts[late] + RUN_WORDS, len(words.starts))
-        return pa.table({"doc_id": ids, "n_words": words.counts, "n_removed": words.per_words(removed), "text": _joined(words, ~removed)})
+        return pa.table({"doc_id": pa.array(ids, mask=no_id), "n_words": words.counts, "n_removed": words.per_words(removed), "text": _joined(words, ~removed)})
 
     def with_answers(answers: DataFrame, run, schema: str) -> DataFrame:
         return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, schema)
 
-    runs = with_answers(anchors, enter_runs, "part int, keys binary, ids binary, places binary, block long")
+    runs = with_answers(anchors, enter_runs, "part int, keys binary, ids binary, no_id binary, places binary, block long")
     late = runs.groupBy("part").applyInArrow(meet_runs, "block long, keys binary")
     return with_answers(late, finish, "doc_id long, n_words long, n_removed long, text string")
 
