@@ -41,12 +41,26 @@ BASE_RULES = [
     # A run of 32 or more is found whole by this pattern, so shorter runs need no look.
     SecretRule("hex", r"[0-9a-f]{32,}"),
 ]
+# What may stand between the lines of a key: spaces, line ends, also escaped ones, and the
+# marks of quotations, comments, strings and changed lines.
+_GAP = r"(?:\\(?:[nrt]|u00[0-9a-f]{2})|-(?!-)|[\t\n\r !-,./:-@\[-`{-~])*+"
+_FIELD = r"(?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset):(?:\x20(?![A-Za-z0-9+/=]{16})[^\t\n\r\x20\\]++){0,12}+"
+_KEY_END = r"-{5,6}END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+# From the first line over the fields and base64 lines to the last line. A short piece of
+# base64 belongs to the key if it fills a line or if only the last line follows.
+PRIVATE_KEY = SecretRule(
+    "private_key",
+    r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----(?:"
+    rf"{_GAP}(?:{_FIELD}|[A-Za-z0-9+/=]{{16,}}+|[A-Za-z0-9+/=]++(?={_GAP}{_KEY_END}))"
+    r"|(?:[\t\r ]*+\n[\t >]*+|(?:\\r)?\\n)[A-Za-z0-9+/=]++(?=[\t\r ]*+(?![^\n\\\"']))"
+    rf")*+(?:{_GAP}{_KEY_END})?+",
+)
 MORE_RULES = [
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
     SecretRule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
 ]
-RULES = [*BASE_RULES, *MORE_RULES]
+# Private keys go first: other rules would match parts of them and hide the rest.
+RULES = [PRIVATE_KEY, *BASE_RULES, *MORE_RULES]
 REDACTED = "[SECRET]"
 _MOST_STRINGS = 64
 
