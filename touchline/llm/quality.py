@@ -1,10 +1,12 @@
 """Text quality scores learned from trusted good texts and unlabelled ones.
 
 Positive-unlabelled learning: texts labelled as good are trusted; all other training
-texts are a mix of good and bad in a share that is estimated (the class prior). The
-fit minimises the non-negative unbiased risk: the loss of the trusted texts as good,
-plus the loss of the mix as bad less the part that its good texts account for, which is
-not allowed to fall below zero. Labels for bad texts are not needed and not used.
+texts are a mix of good and bad in a given share (the class prior). The fit minimises the
+non-negative unbiased risk: the loss of the trusted texts as good, plus the loss of the
+mix as bad less the part that its good texts account for, which is not allowed to fall
+below zero. Texts labelled as bad are not trained on, but they are counted: by default the
+prior is the share of good texts among the labelled ones. Where only good texts are
+labelled, pass the prior.
 
 A text is described by shares that do not depend on its language (symbols, capitals,
 repeated words, word lengths, ...), each cut into steps, so the score is a sum of one
