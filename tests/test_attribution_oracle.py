@@ -10,7 +10,9 @@ import pytest
 
 from compare import assert_same_bag, duckdb_views
 from touchline.plans import attribution as A
+from touchline.plans import audit as U
 from touchline.plans import reports as R
+from touchline.plans import touches as W
 from touchline.schemas import REPORT_COLUMNS
 from touchline.sources import tables as T
 
@@ -29,6 +31,10 @@ CASES = [
     (R.days_to_order_by_store_at, R.DAYS_TO_ORDER_BY_STORE_SQL),
     (R.normalization_gain_at, R.NORMALIZATION_GAIN_SQL),
     (R.appointment_outcomes_at, R.APPOINTMENT_OUTCOMES_SQL),
+    (W.shared_revenue_credit_at, W.SHARED_REVENUE_CREDIT_SQL),
+    (W.web_touch_conversion_at, W.WEB_TOUCH_CONVERSION_SQL),
+    (U.attribution_report_changes_at, U.ATTRIBUTION_REPORT_CHANGES_SQL),
+    (U.report_reconciliation_at, U.REPORT_RECONCILIATION_SQL),
 ]
 
 

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.keys import clean_email_key, clean_phone_key, coalesce_email
+from touchline.operators.counting import ranks_by_day, with_ranks
 from touchline.operators.first_touch import earliest_match_dates, first_touch_join, first_touch_left_rows
 from touchline.operators.matching import left_join_any_key_lookback
-from touchline.operators.ranking import null_safe_join, rank_touches
+from touchline.operators.ranking import null_safe_join
 from touchline.schemas import REPORT_COLUMNS
 from touchline.sources.tables import appointments_at, options_at
 
@@ -198,10 +199,18 @@ def ranked_touches(
     since: str | dt.date = DEFAULT_SINCE,
     months: int = DEFAULT_MONTHS,
 ) -> DataFrame:
-    """The left join with each row's rank by appointment date within its group."""
-    return rank_touches(
-        attribution_left_join(options, appointments, since, months), GROUP_COLS, "appt_date"
+    """The left join with each row's rank by appointment date within its group. The ranks
+    come from counts of matches per group and day, so the pairs are built once."""
+    ranks = ranks_by_day(
+        filter_options_since(options, since),
+        filter_appointments_since(appointments, since),
+        RAW_KEYS,
+        GROUP_COLS,
+        event_col="appt_date",
+        anchor_col="first_order_date",
+        months=months,
     )
+    return with_ranks(attribution_left_join(options, appointments, since, months), ranks, GROUP_COLS, "appt_date")
 
 
 def read_inputs(spark: SparkSession, location: str, since: str | dt.date | None = DEFAULT_SINCE) -> tuple[DataFrame, DataFrame]:

@@ -7,13 +7,16 @@ folder beside the export, reads that back, checks the record count against the r
 the staged report, and only then puts the new folder in the export's place. Any CSV
 reader given the location so finds the rows of one run only. The earlier export is moved
 aside, to a sibling folder that begins with an underscore; staged copies are removed
-when the run ends, also after a failure. A stopped run leaves the export as it was.
+when the run ends, also after a failure. A stopped run leaves the export as it was. If its
+process was killed while the folders changed places, the location is empty until the next
+run, which first puts the earlier export back.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,19 +47,25 @@ def read_export(spark: SparkSession, out_path: str) -> DataFrame:
     return scan_csv(spark, out_path, schemas.REPORT)
 
 
-def staging_path(out_path: str) -> str:
+def staging_path(spark: SparkSession, out_path: str) -> str:
     """A fresh folder beside the export for the CSV of one run."""
-    return _beside(out_path, "new")
+    return _beside(spark, out_path, "new")
 
 
-def _beside(out_path: str, purpose: str) -> str:
-    parent, _, name = out_path.rstrip("/").rpartition("/")
+def _parts_of(spark: SparkSession, out_path: str) -> tuple[str, str]:
+    parent, _, name = files.resolved(spark, out_path.rstrip("/")).rpartition("/")
+    return parent, name
+
+
+def _beside(spark: SparkSession, out_path: str, purpose: str) -> str:
+    parent, name = _parts_of(spark, out_path)
     return f"{parent}/_{name}-{purpose}-{time.time_ns():020d}-{uuid.uuid4().hex}"
 
 
-def _publish(spark: SparkSession, fresh: str, out_path: str) -> None:
-    """Put the folder ``fresh`` in the place of the export, which is moved aside."""
-    earlier = _beside(out_path, "replaced") if files.exists(spark, out_path) else None
+def _publish(spark: SparkSession, fresh: str, out_path: str) -> str | None:
+    """Put the folder ``fresh`` in the place of the export, and return where the earlier one
+    was moved to."""
+    earlier = _beside(spark, out_path, "replaced") if files.exists(spark, out_path) else None
     if earlier:
         files.rename(spark, out_path, earlier)
     try:
@@ -65,6 +74,19 @@ def _publish(spark: SparkSession, fresh: str, out_path: str) -> None:
         if earlier:
             files.rename(spark, earlier, out_path)
         raise
+    return earlier
+
+
+def restore_export(spark: SparkSession, out_path: str) -> bool:
+    """Put the latest replaced export back if there is none at ``out_path``, as after a kill
+    while the folders changed places. Returns whether it did."""
+    if files.exists(spark, out_path):
+        return False
+    parent, name = _parts_of(spark, out_path)
+    replaced = [n for n in files.list_names(spark, parent) if n.startswith(f"_{name}-replaced-")]
+    if replaced:
+        files.rename(spark, f"{parent}/{replaced[-1]}", out_path)
+    return bool(replaced)
 
 
 def export_size_kib(spark: SparkSession, folder: str) -> float:
@@ -79,20 +101,31 @@ def export_row_count(spark: SparkSession, folder: str) -> int:
     return scan_csv(spark, folder, schemas.REPORT).count()
 
 
-def export_attribution(
+class ExportFigures(NamedTuple):
+    """What a run exported, and where it moved the export that it replaced."""
+
+    n_rows: int
+    n_matched: int
+    size_kib: float
+    seconds: float
+    replaced: str | None
+
+
+def run_export(
     options: DataFrame,
     appointments: DataFrame,
     out_path: str,
     since: str = DEFAULT_SINCE,
     months: int = DEFAULT_MONTHS,
     single_file: bool = False,
-) -> DataFrame:
+) -> ExportFigures:
     """Full refresh from raw option and appointment rows, wherever they are read from
-    (table folders, a remote query): stage, attribute, export CSV, verify, publish. Reports
-    one row of (n_rows, size_kib, seconds). Raises when a source or the write fails, or
-    when the export read back does not hold the rows written."""
+    (table folders, a remote query): stage, attribute, export CSV, verify, publish. Raises
+    when a source or the write fails, or when the export read back does not hold the rows
+    written."""
     spark, started = options.sparkSession, time.monotonic()
-    run_root, fresh = scratch_path(spark, "export-run"), staging_path(out_path)
+    restore_export(spark, out_path)
+    run_root, fresh = scratch_path(spark, "export-run"), staging_path(spark, out_path)
     try:
         opts, _ = snapshots.write_snapshot(load_options(options), run_root, "options")
         appts, _ = snapshots.write_snapshot(load_appointments(appointments), run_root, "appointments")
@@ -101,16 +134,22 @@ def export_attribution(
         report, n_written = snapshots.write_snapshot(first_touch_attribution(opts, appts, since, months), run_root, "report")
         csv_writer(report, single_file).mode("errorifexists").save(fresh)
         seconds = round(time.monotonic() - started, 1)
-        n_read = export_row_count(spark, fresh)
+        n_read, n_matched = scan_csv(spark, fresh, schemas.REPORT).agg(F.count("*"), F.count("appt_date")).first()
         if n_read != n_written:
             raise RuntimeError(f"export at {fresh} holds {n_read} records, {n_written} were written")
         size_kib = export_size_kib(spark, fresh)
-        _publish(spark, fresh, out_path)
+        replaced = _publish(spark, fresh, out_path)
     finally:
         # Both folders were made by this run; after publishing, ``fresh`` is gone.
         files.delete(spark, run_root)
         files.delete(spark, fresh)
-    return spark.createDataFrame([(n_read, size_kib, float(seconds))], "n_rows long, size_kib double, seconds double")
+    return ExportFigures(n_read, n_matched, size_kib, float(seconds), replaced)
+
+
+def export_attribution(options: DataFrame, appointments: DataFrame, out_path: str, **settings) -> DataFrame:
+    """:func:`run_export`, reported as one row of (n_rows, size_kib, seconds)."""
+    done = run_export(options, appointments, out_path, **settings)
+    return options.sparkSession.createDataFrame([(done.n_rows, done.size_kib, done.seconds)], "n_rows long, size_kib double, seconds double")
 
 
 def attribution_export_job(spark: SparkSession, source_location: str, out_path: str, **options) -> DataFrame:
