@@ -24,4 +24,6 @@ def test_flagship_has_no_nested_loop_or_python(spark, sf001):
 def test_scan_prunes_columns_and_pushes_cutoff(spark, sf001):
     plan = _plan(A.first_touch_attribution_at(spark, sf001))
     assert "updated_at" not in plan.split("ReadSchema")[1].split("\n")[0]
-    assert "PushedFilters" in plan
+    pushed = [line for line in plan.split("\n") if "PushedFilters" in line]
+    assert sum("GreaterThanOrEqual(first_quote_at,2025-01-01" in line for line in pushed) > 0
+    assert sum("GreaterThanOrEqual(appt_at,2025-01-01" in line for line in pushed) > 0

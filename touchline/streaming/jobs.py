@@ -131,6 +131,9 @@ def start_daily_appointments_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch_key = f"stream-{key}-{batch_id}"
         if table.applied(batch_key):
+            # A stop after the table's commit. The totals are stored, but Spark's own state
+            # only advances when the batch runs.
+            batch.write.format("noop").mode("overwrite").save()
             return
         updates = batch.persist()
         try:
