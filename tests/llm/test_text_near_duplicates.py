@@ -2,6 +2,7 @@ import random
 
 from plain import near_components
 
+from touchline.llm import near_duplicates
 from touchline.llm.near_duplicates import drop_near_duplicates, near_duplicate_components
 
 
@@ -24,6 +25,25 @@ def test_chains_of_edits_around_the_limit(make_docs):
     assert found == near_components(rows)
 
 
+def test_unlinked_members_of_groups_over_many_parts(make_docs, monkeypatch):
+    # Copies of one text with so many edits that few of them are linked with each other.
+    draw = random.Random(5)
+    rows = []
+    for family in range(4):
+        base = [f"f{family}x{n}" for n in range(140)]
+        for copy in range(40):
+            text = list(base)
+            for _ in range(draw.randrange(3, 9)):
+                text[draw.randrange(len(text))] = f"new{draw.randrange(10_000)}"
+            rows.append((100 * family + copy, " ".join(text)))
+    wanted = near_components(rows)
+    for block, part in ((near_duplicates.BLOCK_MEMBERS, near_duplicates.PART_MEMBERS), (7, 30)):
+        monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", block)
+        monkeypatch.setattr(near_duplicates, "PART_MEMBERS", part)
+        found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicate_components(make_docs(rows)).collect()}
+        assert found == wanted
+
+
 def test_one_of_each_group_stays(make_docs):
     text = " ".join(f"word{n}" for n in range(60))
     rows = [(5, text), (3, text + " more"), (8, text.upper()), (9, "alone here"), (10, None), (11, None), (9, "alone here"), (None, text)]

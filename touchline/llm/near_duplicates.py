@@ -32,7 +32,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.hash_parts import dealt, gathered, parts_for
@@ -47,7 +47,8 @@ WIDESPREAD = 8
 MOST_WIDESPREAD = 1_000_000
 # Members of a group that are compared with each other in one go, and rows in a task.
 BLOCK_MEMBERS = 2048
-PART_MEMBERS = 50_000
+PART_MEMBERS = 20_000
+SLICE_BYTES = 2 << 20
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -114,7 +115,7 @@ def _distinct_sets(first: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray,
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per document, the first of each slice with the shingles that several of its
     distinct sets share and their number of sets."""
-    for batch in text_slices(batches, "text"):
+    for batch in text_slices(batches, "text", SLICE_BYTES):
         first, shingles = shingle_sets(batch.column("text"))
         high, low = _checksums(first, shingles)
         found, times = np.unique(_distinct_sets(first, shingles)[2], return_counts=True)
@@ -214,20 +215,39 @@ def index_keys(first: np.ndarray, shingles: np.ndarray, widespread: tuple[np.nda
     return np.concatenate(sets), np.concatenate(keys)
 
 
+def _with_table(blobs: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Lists of ids as places in the short table of their distinct ids, and that table."""
+    places, tables = [], []
+    for blob in blobs.to_pylist():
+        table, at = np.unique(np.frombuffer(blob, dtype=np.int64), return_inverse=True)
+        places.append(at.astype(np.uint16 if len(table) <= 1 << 16 else np.uint32).tobytes())
+        tables.append(table.tobytes())
+    return pa.array(places, pa.binary()), pa.array(tables, pa.binary())
+
+
+def _from_table(places: bytes, table: bytes) -> np.ndarray:
+    ids = np.frombuffer(table, dtype=np.int64)
+    return ids[np.frombuffer(places, dtype=np.uint16 if len(ids) <= 1 << 16 else np.uint32)]
+
+
 def _groups(docs: DataFrame, widespread: tuple[np.ndarray, np.ndarray], parts: int) -> DataFrame:
     """Documents that share an index key: ``group_id, doc_id, members``. Equal groups are
     returned once; a set that a slice holds several times is entered once."""
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE_BYTES):
             first, shingles = shingle_sets(batch.column("text"))
             ids = batch.column("doc_id").to_numpy()
             chosen, *distinct = _distinct_sets(first, shingles)
             sets, keys = index_keys(*distinct, widespread)
-            yield dealt(keys, {"keys": keys, "ids": ids[chosen][sets]}, parts)
+            # Half a key will do next to its part: documents that only seem to meet are
+            # told apart later.
+            sent = dealt(keys, {"keys": keys.astype(np.uint32), "ids": ids[chosen][sets]}, parts)
+            yield pa.RecordBatch.from_arrays([*sent.columns[:2], *_with_table(sent.column("ids"))], ["part", "keys", "places", "ids"])
 
     def meet(rows: pa.Table) -> pa.Table:
-        keys, ids = gathered(rows, "keys", np.uint64), gathered(rows, "ids", np.int64)
+        keys = gathered(rows, "keys", np.uint32)
+        ids = np.concatenate([_from_table(*blobs) for blobs in zip(rows["places"].to_pylist(), rows["ids"].to_pylist(), strict=True)])
         order = np.argsort(keys)
         keys, ids = keys[order], ids[order]
         met = np.zeros(len(keys), dtype=bool)
@@ -252,7 +272,7 @@ def _groups(docs: DataFrame, widespread: tuple[np.ndarray, np.ndarray], parts: i
         group = group[rows_kept]
         return pa.table({"group_id": names.view(np.int64)[group], "doc_id": ids[rows_kept], "members": members[group]})
 
-    entries = docs.select("doc_id", "text").mapInArrow(enter, "part int, keys binary, ids binary")
+    entries = docs.select("doc_id", "text").mapInArrow(enter, "part int, keys binary, places binary, ids binary")
     found = entries.groupBy("part").applyInArrow(meet, "group_id long, doc_id long, members long")
     return found.dropDuplicates(["group_id", "doc_id"])
 
@@ -300,29 +320,21 @@ def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE_BYTES):
             first, shingles = shingle_sets(batch.column("text"))
-            blobs = [shingles[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(blobs, pa.binary())], ["id", "shingles"])
-
-    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = []
-            for left, right in zip(batch.column("left").to_pylist(), batch.column("right").to_pylist(), strict=True):
-                x, y = np.frombuffer(left, dtype=np.uint64), np.frombuffer(right, dtype=np.uint64)
-                both = np.sort(np.concatenate((x, y)))
-                common = int((both[1:] == both[:-1]).sum())
-                kept.append(100 * common >= 75 * (len(both) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+            held = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(shingles.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), held], ["id", "shingles"])
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets_path = scratch_path(spark, "shingle-sets")
-    docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(sets, "id long, shingles binary").write.parquet(sets_path)
+    docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(sets, "id long, shingles array<long>").write.parquet(sets_path)
     held = spark.read.parquet(sets_path)
     full = pairs.join(held.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b").join(
         held.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a"
     )
-    return full.mapInArrow(linked, "a long, b long")
+    # Row by row in the JVM: a batch of whole sets would be large.
+    common = full.select("a", "b", (F.size("left") + F.size("right")).alias("both"), F.size(F.array_intersect("left", "right")).alias("common"))
+    return common.where("100L * common >= 75L * (both - common)").select("a", "b")
 
 
 def _near_members(ids: np.ndarray, labels: np.ndarray, sizes: np.ndarray, sketches: list[bytes]) -> list[np.ndarray]:
@@ -349,31 +361,58 @@ def _near_members(ids: np.ndarray, labels: np.ndarray, sizes: np.ndarray, sketch
     return found
 
 
-def _near_apart(members: DataFrame) -> DataFrame:
+def _near_apart(members: DataFrame, info: DataFrame) -> DataFrame:
     """Pairs ``a, b`` of documents in one group, but with different labels, that may be
-    linked. ``members`` has ``group_id, doc_id, label, n_shingles, sketch``."""
-    blocks = members.groupBy("group_id").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    spread = (
-        members.join(blocks, "group_id")
-        .withColumn("own", own)
+    linked. ``members`` has ``group_id, centre, doc_id, label``.
+
+    Copies of one text meet in many groups, which mostly have one centre. So the groups of a
+    centre are compared in the same part, and a part receives each sketch once. The groups of
+    a centre are spread over parts if they are too many, and so are the blocks of a large one.
+    """
+    spark = members.sparkSession
+    rows = F.col("blocks") * F.col("members")
+    groups = (
+        members.groupBy("centre", "group_id")
+        .agg(F.count("*").alias("members"))
+        .withColumn("blocks", F.ceil(F.col("members") / BLOCK_MEMBERS).cast("int"))
+        .withColumn("spread", F.ceil(F.sum(rows).over(Window.partitionBy("centre")) / PART_MEMBERS))
+    )
+    units_path = scratch_path(spark, "apart-units")
+    lower, upper = F.least("own", "other"), F.greatest("own", "other")
+    (
+        members.join(groups.select("group_id", "blocks", "spread"), "group_id")
+        .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("unit", F.xxhash64("group_id", F.least("own", "other"), F.greatest("own", "other")))
-        .withColumn("part", F.pmod("unit", F.lit(max(1, -(-members.count() // PART_MEMBERS)))).cast("int"))
-        .select("part", "unit", "doc_id", "label", "n_shingles", "sketch")
+        .select(
+            F.xxhash64("centre", F.pmod(F.xxhash64("group_id"), F.col("spread")), lower, upper).alias("place"),
+            F.xxhash64("group_id", lower, upper).alias("unit"),
+            "doc_id",
+            "label",
+        )
+        .write.parquet(units_path)
     )
-
-    def compare(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("unit")
-        units, ids, labels, sizes = (rows[c].to_numpy() for c in ("unit", "doc_id", "label", "n_shingles"))
-        starts = np.flatnonzero(np.concatenate(([True], units[1:] != units[:-1])))
+    parts = max(1, -(-spark.read.parquet(units_path).count() // PART_MEMBERS))
+    part = F.pmod("place", F.lit(parts)).cast("int").alias("part")
+    units, wanted = (spark.read.parquet(units_path).select(part, *columns) for columns in (("unit", "doc_id", "label"), ("doc_id",)))
+    sketches = wanted.distinct().join(info.select("doc_id", "n_shingles", "sketch"), "doc_id")
+
+    def compare(rows: pa.Table, known: pa.Table) -> pa.Table:
+        rows, known = rows.sort_by("unit"), known.sort_by("doc_id")
+        units, ids, labels = (rows[c].to_numpy() for c in ("unit", "doc_id", "label"))
+        # Rows that share an id have a set each; all of them are compared.
+        low, high = (np.searchsorted(known["doc_id"].to_numpy(), ids, side=side) for side in ("left", "right"))
+        sets = high - low
+        at = np.repeat(low - np.cumsum(sets) + sets, sets) + np.arange(sets.sum())
+        units, ids, labels = (np.repeat(column, sets) for column in (units, ids, labels))
+        sizes, bits = known["n_shingles"].to_numpy()[at], known["sketch"].to_pylist()
+        starts = np.flatnonzero(np.concatenate(([True], units[1:] != units[:-1]))[: len(units)])
         found = [np.empty((2, 0), dtype=np.int64)]
-        for a, b in zip(starts, np.append(starts[1:], len(units)), strict=True):
-            found += _near_members(ids[a:b], labels[a:b], sizes[a:b], rows["sketch"][a:b].to_pylist())
+        for a, b in zip(starts, np.append(starts, len(units))[1:], strict=True):
+            found += _near_members(ids[a:b], labels[a:b], sizes[a:b], [bits[i] for i in at[a:b]])
         pairs = np.unique(np.concatenate(found, axis=1), axis=1)
         return pa.table({"a": pairs[0], "b": pairs[1]})
 
-    return spread.groupBy("part").applyInArrow(compare, "a long, b long").distinct()
+    return units.groupBy("part").cogroup(sketches.groupBy("part")).applyInArrow(compare, "a long, b long").distinct()
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -410,8 +449,8 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     members = groups.where("members > 2").join(found, groups["doc_id"] == found["id"], "left").select("group_id", "centre", "doc_id", label)
     split = members.groupBy("group_id").agg(F.min("label").alias("l"), F.max("label").alias("h")).where("l < h").select("group_id")
     apart_path, near_path, more_path = (scratch_path(spark, name) for name in ("apart", "near-apart", "links-apart"))
-    members.join(split, "group_id").where("doc_id != centre").join(full.select("doc_id", "n_shingles", "sketch"), "doc_id").write.parquet(apart_path)
-    _near_apart(spark.read.parquet(apart_path)).write.parquet(near_path)
+    members.join(split, "group_id").where("doc_id != centre").write.parquet(apart_path)
+    _near_apart(spark.read.parquet(apart_path), full).write.parquet(near_path)
     _linked(spark.read.parquet(near_path), docs).write.parquet(more_path)
     more = spark.read.parquet(more_path)
     if not more.isEmpty():
