@@ -4,9 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+from touchline.sources import files
+
+_made_here: ContextVar[list[str] | None] = ContextVar("scratch folders to remove", default=None)
+
 # Settings every job of this package relies on. ANSI mode makes casts strict, UTC
 # keeps timestamp-to-date conversions independent of the machine, and adaptive
 # execution re-plans joins at run time (broadcast only below a measured size, and
@@ -53,4 +60,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, run-specific folder under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/touchline-{purpose}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/touchline-{purpose}-{uuid.uuid4().hex}"
+    made = _made_here.get()
+    if made is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def scratch_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end, also after a failure, the scratch folders that were asked for in
+    between. What is read from them must have been written elsewhere by then."""
+    made: list[str] = []
+    before = _made_here.set(made)
+    try:
+        yield
+    finally:
+        _made_here.reset(before)
+        for path in made:
+            files.delete(spark, path)
