@@ -1,0 +1,16 @@
+"""Names for helper columns beside those of a given frame."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def unused_names(frame: DataFrame, *names: str) -> list[str]:
+    """The names, each with as many underscores in front as make it new to the frame."""
+    taken = {column.lower() for column in frame.columns}
+    found = []
+    for name in names:
+        while name in taken:
+            name = f"_{name}"
+        found.append(name)
+    return found

@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from touchline.llm.columns import unused_names
 from touchline.session import scratch_path
 
 WEIGHTS = (5, 2, 1)
@@ -118,10 +119,11 @@ def mix_copies(
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as it is taken, all columns kept.
     Rows that share a ``doc_id`` are all taken as often as the most taken of them."""
+    number, copy, key = unused_names(docs, "copies", "copy", "mixed_id")
     copies = mix_copies(docs, **options).where("copies > 0")
-    same = copies.groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    joined = docs.join(same, docs["doc_id"].eqNullSafe(same["doc_id"])).drop(same["doc_id"])
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_copy", "_copies")
+    same = copies.groupBy(F.col("doc_id").alias(key)).agg(F.max("copies").alias(number))
+    joined = docs.join(same, docs["doc_id"].eqNullSafe(same[key]))
+    return joined.withColumn(copy, F.explode(F.sequence(F.lit(1), number))).select(*docs.columns)
 
 
 def source_mix_at(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,7 +38,7 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 PATTERN_DOCUMENTS = 4
 LENGTH_CLASSES = 64
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 200_000
 CLOSING = b".,;:!?|#$%&*"
 HASH_SLICES = 256
 LATIN_END = "\u0250"

@@ -21,6 +21,7 @@ from re import _parser as regex_parser
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.llm.columns import unused_names
 from touchline.session import scratch_path
 
 
@@ -215,10 +216,11 @@ def _redacted(text: Column, rule: SecretRule) -> Column:
 def redact_secrets(docs: DataFrame, rules: list[SecretRule] = RULES) -> DataFrame:
     """The documents with every secret replaced by a marker, rule after rule; all rows and
     columns are kept."""
-    found = candidate_documents(docs, rules).select(F.col("doc_id").alias("_id"), F.col("kinds").alias("_kinds"))
-    out = docs.join(found, docs["doc_id"].eqNullSafe(found["_id"]), "left")
+    key, kinds = unused_names(docs, "found_id", "kinds")
+    found = candidate_documents(docs, rules).select(F.col("doc_id").alias(key), F.col("kinds").alias(kinds))
+    out = docs.join(found, docs["doc_id"].eqNullSafe(found[key]), "left")
     for rule in rules:
-        out = out.withColumn("text", F.when(F.array_contains("_kinds", rule.kind), _redacted(F.col("text"), rule)).otherwise(F.col("text")))
+        out = out.withColumn("text", F.when(F.array_contains(kinds, rule.kind), _redacted(F.col("text"), rule)).otherwise(F.col("text")))
     return out.select(*docs.columns)
 
 
