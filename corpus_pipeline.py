@@ -10,7 +10,8 @@ The stages run in this order, each over everything that the one before it kept:
 
 Every stage but the last returns the columns of ``documents``. Between stages the rows
 are written as Parquet to the shared checkpoint folder, so a lost executor repeats only
-work of the stage that is running.
+work of the stage that is running. What a stage leaves there is removed once the next one
+no longer reads it; only the result stays.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from touchline.llm.near_duplicates import drop_near_duplicates
 from touchline.llm.packing import pack_documents
 from touchline.llm.quality import fit_quality, keep_good_texts
 from touchline.llm.secrets import redact_secrets
-from touchline.session import scratch_path
+from touchline.session import scratch_path, scratch_removed
+from touchline.sources import files
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -66,9 +68,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a folder."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    docs, earlier = spark.read.parquet(f"{sf_dir}/documents.parquet"), None
     for name, stage in STAGES:
         path = scratch_path(spark, f"corpus-{name}")
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        with scratch_removed(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        if earlier:
+            files.delete(spark, earlier)
+        docs, earlier = spark.read.parquet(path), path
     return docs
