@@ -325,9 +325,10 @@ def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             held = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(shingles.view(np.int64)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), held], ["id", "shingles"])
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets_path = scratch_path(spark, "shingle-sets")
-    docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(sets, "id long, shingles array<long>").write.parquet(sets_path)
+    # Written down, so that Spark knows how few they are and leaves the texts in place.
+    wanted_path, sets_path = scratch_path(spark, "compared"), scratch_path(spark, "shingle-sets")
+    pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().write.parquet(wanted_path)
+    docs.select("doc_id", "text").join(spark.read.parquet(wanted_path), "doc_id", "left_semi").mapInArrow(sets, "id long, shingles array<long>").write.parquet(sets_path)
     held = spark.read.parquet(sets_path)
     full = pairs.join(held.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b").join(
         held.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a"
@@ -432,7 +433,7 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     full = info.where("n_shingles > 0 AND doc_id IS NOT NULL")
     shingles = full.agg(F.sum("n_shingles")).first()[0] or 0
     met_path, groups_path = scratch_path(spark, "shingle-groups"), scratch_path(spark, "shingle-centres")
-    _groups(docs.where("doc_id IS NOT NULL"), _widespread(info), parts_for(shingles / 2)).write.parquet(met_path)
+    _groups(docs.where("doc_id IS NOT NULL"), _widespread(info), parts_for(shingles / 3.5)).write.parquet(met_path)
     _with_centres(spark.read.parquet(met_path)).write.parquet(groups_path)
     groups = spark.read.parquet(groups_path)
 
