@@ -45,6 +45,35 @@ def test_long_comments_and_lone_notices_stay_out():
     assert main_text('<body><main><div class="cookie-notice"><p>We use cookies to make this site work for you.</p></div></main>') == ""
 
 
+def test_lists_and_tables_of_any_length_stay():
+    links = [f"Part {n}" for n in range(60)]
+    cells = [f"{n} kg" for n in range(60)]
+    for count in (1, 9, 10, 60):
+        items = "".join(f'<li><a href="/{n}">{link}</a></li>' for n, link in enumerate(links[:count]))
+        page = PAGE.replace("<p>Yes.</p>", f"<p>Yes.</p><ul>{items}</ul>")
+        assert main_text(page).split("\n\n") == [*main_text(PAGE).split("\n\n")[:3], *links[:count], *main_text(PAGE).split("\n\n")[3:]]
+        rows = "".join(f"<tr><td>{a}</td><td>{b}</td></tr>" for a, b in zip(cells[:count], links))
+        table = f"<body><nav><a>Home</a></nav><div><p>The parts are as heavy as this table says.</p><table>{rows}</table></div></body>"
+        assert main_text(table).split("\n\n")[1:] == [x for pair in zip(cells[:count], links) for x in pair]
+
+
+def test_boilerplate_does_not_take_its_neighbours_along():
+    short = "<p>The shop is closed today.</p>{}<p>It opens again on Monday.</p>"
+    for between in ("<form><p>Your e-mail</p></form>", '<div class="ad">Buy now!</div>', "<aside>More</aside>"):
+        for frame in ("<body>{}</body>", "<body><div>{}</div></body>", "<body><article>{}</article></body>"):
+            assert main_text(frame.format(short.format(between))) == "The shop is closed today.\n\nIt opens again on Monday.", (between, frame)
+
+
+def test_comments_under_any_name_stay_out():
+    # Invented comments, under names that say nothing about them.
+    comment = '<div class="x{}"><span>Anna, 3 May</span><p>I was there as well, and I liked it very much indeed.</p></div>'
+    for name in ("discussion", "responses", "zone-7"):
+        block = f'<div class="{name}">' + "".join(comment.format("") for _ in range(5)) + "</div>"
+        assert main_text(PAGE.replace('<div id="comments">', block + '<div id="comments">')) == main_text(PAGE)
+        text = "<h1>A walk</h1>" + "<p>We went along the river until the old mill came into view, and rested.</p>" * 4
+        assert main_text(f"<body><div>{text}</div>{block.replace('<span>', '<p>').replace('</span>', '</p>')}</body>") == main_text(f"<body><div>{text}</div></body>")
+
+
 def test_cut_is_the_cheapest():
     from itertools import product
 
