@@ -2,9 +2,10 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from touchline.llm.quality import fit_quality, keep_good_texts
+from touchline.llm.quality import estimate_prior, fit_quality, keep_good_texts
 from touchline.llm.toxicity import fit_toxicity, score_texts
 from touchline.llm.labelled_texts import held_out
 
@@ -37,6 +38,15 @@ def test_neutral_mentions_of_groups_do_not_raise_toxicity(make_docs, spark):
     assert score[3] == score[4] and abs(score[1] - score[5]) < 0.2
 
 
+def test_prior_is_the_share_of_good_texts_in_the_mix():
+    draw = np.random.default_rng(4)
+    good = draw.normal(size=(3000, 4))
+    for share in (0.3, 0.8):
+        bad = draw.random(8000) >= share
+        mixed = draw.normal(size=(8000, 4)) + 2.5 * bad[:, None]
+        assert abs(estimate_prior(good, mixed) - share) < 0.06
+
+
 def test_no_labels_and_no_documents(make_docs, spark):
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     docs = make_docs([(1, "a text"), (2, None)])

@@ -4,9 +4,11 @@ Positive-unlabelled learning: texts labelled as good are trusted; all other trai
 texts are a mix of good and bad in a given share (the class prior). The fit minimises the
 non-negative unbiased risk: the loss of the trusted texts as good, plus the loss of the
 mix as bad less the part that its good texts account for, which is not allowed to fall
-below zero. Texts labelled as bad are not trained on, but they are counted: by default the
-prior is the share of good texts among the labelled ones. Where only good texts are
-labelled, pass the prior.
+below zero. Texts labelled as bad are neither needed nor used.
+
+The prior is estimated from the two samples. Where a first fit scores highest there are
+nearly only good texts, so the mix reaches such scores less often than the trusted texts by
+just the share of good texts in it.
 
 A text is described by shares that do not depend on its language (symbols, capitals,
 repeated words, word lengths, ...), each cut into steps, so the score is a sum of one
@@ -143,16 +145,33 @@ def fit_positive_unlabelled(good: np.ndarray, mixed: np.ndarray, prior: float, s
     return QualityModel(cuts, w[:-1].reshape(model.weights.shape), float(w[-1]))
 
 
+def estimate_prior(good: np.ndarray, mixed: np.ndarray) -> float:
+    """The share of good texts in the mix: the least ratio of how often the two samples reach
+    a score. Each half of the samples is scored by a fit on the other half. An allowance for
+    chance keeps scores that few texts reach from deciding."""
+    found = []
+    for half in (0, 1):
+        model = fit_positive_unlabelled(good[half::2], mixed[half::2], 0.5, 500)
+        of_good, of_mixed = (np.sort(model.sums(model.steps(rows[1 - half :: 2]))) for rows in (good, mixed))
+        if not len(of_good) or not len(of_mixed):
+            return 0.5
+        cuts = np.unique(of_good)
+        reach_good, reach_mixed = (1 - np.searchsorted(held, cuts, side="left") / len(held) for held in (of_good, of_mixed))
+        allowance = np.sqrt(np.log(40) / 2 / len(good)) + np.sqrt(np.log(40) / 2 / len(mixed))
+        best = ((reach_mixed + allowance) / reach_good).argmin()
+        found.append(float(reach_mixed[best] / reach_good[best]))
+    return sum(found) / 2
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, prior: float | None = None) -> QualityModel:
     """Fit on the documents outside the held-out fold. ``prior`` is the share of good
-    texts among all; by default the share among the labelled ones is taken for it."""
-    usable = labels.where(F.col("quality").isNotNull() & ~held_out(F.col("doc_id")))
-    if prior is None:
-        prior = usable.agg(F.avg("quality")).first()[0]
-    good = _features_of(labelled_texts(docs, usable.where("quality = 1"), "quality", sample_rows))
+    texts among all; it is estimated if not given."""
+    trusted = labels.where((F.col("quality") == 1) & ~held_out(F.col("doc_id")))
+    good = _features_of(labelled_texts(docs, trusted, "quality", sample_rows))
     mixed = _features_of(sample_by_id(docs.where(~held_out(F.col("doc_id"))), sample_rows, "unlabelled"))
-    if prior is None or not len(good) or not len(mixed):
+    if not len(good) or not len(mixed):
         return QualityModel(np.zeros((len(FEATURES), 0)), np.zeros((len(FEATURES), 1)), 0.0)
+    prior = estimate_prior(good, mixed) if prior is None else prior
     return fit_positive_unlabelled(good, mixed, min(max(float(prior), 0.02), 0.98))
 
 
