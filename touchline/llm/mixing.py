@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.columns import unused_names
+from touchline.llm.joins import unused_names, written_ids
 from touchline.session import scratch_path
 
 WEIGHTS = (5, 2, 1)
@@ -121,10 +121,7 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     Rows that share a ``doc_id`` are all taken as often as the most taken of them."""
     number, copy, key = unused_names(docs, "copies", "copy", "mixed_id")
     copies = mix_copies(docs, **options).where("copies > 0")
-    # Written down, so that Spark knows their size when it joins them to the texts.
-    path = scratch_path(docs.sparkSession, "mix-copies")
-    copies.groupBy(F.col("doc_id").alias(key)).agg(F.max("copies").alias(number)).write.parquet(path)
-    same = docs.sparkSession.read.parquet(path)
+    same = written_ids(copies.groupBy(F.col("doc_id").alias(key)).agg(F.max("copies").alias(number)), "mix-copies")
     joined = docs.join(same, docs["doc_id"].eqNullSafe(same[key]))
     return joined.withColumn(copy, F.explode(F.sequence(F.lit(1), number))).select(*docs.columns)
 

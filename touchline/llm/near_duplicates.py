@@ -36,6 +36,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.hash_parts import dealt, gathered, parts_for
+from touchline.llm.joins import written_ids
 from touchline.llm.word_arrays import ASCII_LOWER, mix, split_words, text_slices, window_hashes
 from touchline.operators.components import connected_components
 from touchline.session import scratch_path
@@ -302,7 +303,7 @@ def _compare(pairs: DataFrame, info: DataFrame, docs: DataFrame, name: str) -> D
             yield batch.select(["a", "b", "same"]).filter(pa.array(kept, pa.bool_()))
 
     paired = (
-        pairs.join(side("b"), "b")
+        written_ids(pairs, "pairs").join(side("b"), "b")
         .join(side("a"), "a")
         .where("4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b)")
         .selectExpr("a", "b", "sketch_a", "sketch_b", "(n_a + n_b) DIV 7 AS allowed", "(n_a = n_b AND high_a = high_b AND low_a = low_b) AS same")
@@ -325,10 +326,9 @@ def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             held = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(shingles.view(np.int64)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), held], ["id", "shingles"])
 
-    # Written down, so that Spark knows how few they are and leaves the texts in place.
-    wanted_path, sets_path = scratch_path(spark, "compared"), scratch_path(spark, "shingle-sets")
-    pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().write.parquet(wanted_path)
-    docs.select("doc_id", "text").join(spark.read.parquet(wanted_path), "doc_id", "left_semi").mapInArrow(sets, "id long, shingles array<long>").write.parquet(sets_path)
+    wanted = written_ids(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared")
+    sets_path = scratch_path(spark, "shingle-sets")
+    docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(sets, "id long, shingles array<long>").write.parquet(sets_path)
     held = spark.read.parquet(sets_path)
     full = pairs.join(held.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b").join(
         held.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a"
@@ -395,7 +395,7 @@ def _near_apart(members: DataFrame, info: DataFrame) -> DataFrame:
     parts = max(1, -(-spark.read.parquet(units_path).count() // PART_MEMBERS))
     part = F.pmod("place", F.lit(parts)).cast("int").alias("part")
     units, wanted = (spark.read.parquet(units_path).select(part, *columns) for columns in (("unit", "doc_id", "label"), ("doc_id",)))
-    sketches = wanted.distinct().join(info.select("doc_id", "n_shingles", "sketch"), "doc_id")
+    sketches = written_ids(wanted.distinct(), "apart-documents").join(info.select("doc_id", "n_shingles", "sketch"), "doc_id")
 
     def compare(rows: pa.Table, known: pa.Table) -> pa.Table:
         rows, known = rows.sort_by("unit"), known.sort_by("doc_id")
@@ -464,7 +464,8 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     Documents without words and rows without a ``doc_id`` stay. Of rows that agree in
     ``doc_id`` and ``text`` one stays."""
     found = near_duplicate_components(docs)
-    kept = docs.join(found.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    copies = written_ids(found.where("doc_id != component_id").select("doc_id").distinct(), "copies")
+    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
     again = docs.groupBy("doc_id").count().where("doc_id IS NOT NULL AND count > 1").select("doc_id")
     if again.isEmpty():
         return kept  # the usual case, in which the texts move once

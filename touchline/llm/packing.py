@@ -38,7 +38,8 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 PATTERN_DOCUMENTS = 4
 LENGTH_CLASSES = 64
-CACHED_WORDS = 200_000
+CACHED_WORDS = 100_000
+SLICE_BYTES = 1 << 20
 CLOSING = b".,;:!?|#$%&*"
 HASH_SLICES = 256
 LATIN_END = "\u0250"
@@ -121,7 +122,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKE
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if tokenizer_path not in _tokens:
             _tokens[tokenizer_path] = WordTokens(tokenizer_path)
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE_BYTES):
             texts = batch.column("text").cast(pa.large_string()).fill_null("").cast(pa.large_binary()).to_pylist()
             encoded = [ids + end for ids in _tokens[tokenizer_path].encode(texts)]
             cuts = [(row, at) for row, ids in enumerate(encoded) for at in range(0, len(ids), width)]

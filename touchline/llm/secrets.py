@@ -21,7 +21,7 @@ from re import _parser as regex_parser
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.columns import unused_names
+from touchline.llm.joins import unused_names
 from touchline.session import scratch_path
 
 

@@ -7,6 +7,7 @@ once, so memory follows the slice size (or one long text), not the table.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -82,6 +83,14 @@ def string_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return at - at[0], raw
 
 
+def _return_memory() -> None:
+    """Give freed memory back to the system: Spark keeps its Python workers for later tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches cut so that the texts of each piece hold about ``limit`` bytes at
     most; a longer text comes alone."""
@@ -94,6 +103,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLI
             stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, side="right")) - 1)
             yield batch.slice(start, stop - start)
             start = stop
+    _return_memory()
 
 
 @dataclass
