@@ -38,7 +38,7 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 PATTERN_DOCUMENTS = 4
 LENGTH_CLASSES = 64
-CACHED_WORDS = 200_000
+CACHED_WORDS = 1_000_000
 SLICE_BYTES = 1 << 20
 CLOSING = b".,;:!?|#$%&*"
 HASH_SLICES = 256
@@ -56,7 +56,8 @@ class WordTokens:
     and its ids are kept. Words in which that could change the ids are encoded as they
     are; other tokenizers are refused."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, cached_words: int = CACHED_WORDS):
+        self.cached_words = cached_words
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -99,9 +100,9 @@ class WordTokens:
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
         words = [text.split() for text in texts]
-        if len(self.known) > CACHED_WORDS:
+        if len(self.known) > self.cached_words:
             self.known = {}
-        if len(self.parts) > CACHED_WORDS:
+        if len(self.parts) > self.cached_words:
             self.parts = {}
         new = {w: self._cut(w) for w in set(chain.from_iterable(words)) if w not in self.known}
         parts = [p for p in set(chain.from_iterable(new.values())) if p not in self.parts]
@@ -110,21 +111,23 @@ class WordTokens:
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
-_tokens: dict[str, WordTokens] = {}
+_tokens: dict[tuple[str, int], WordTokens] = {}
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKENS, end_id: int = END_ID, cached_words: int = CACHED_WORDS) -> DataFrame:
     """``doc_id, piece, start, length, ids``: the token ids of every document, cut into
-    pieces of ``size`` where it is longer. ``ids`` holds little-endian 32-bit numbers."""
+    pieces of ``size`` where it is longer. ``ids`` holds little-endian 32-bit numbers. A
+    worker keeps the ids of up to ``cached_words`` words, some 200 bytes each."""
     end, width = struct.pack("<I", end_id), 4 * size
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if tokenizer_path not in _tokens:
-            _tokens[tokenizer_path] = WordTokens(tokenizer_path)
+        key = (tokenizer_path, cached_words)
+        if key not in _tokens:
+            _tokens[key] = WordTokens(*key)
         for batch in text_slices(batches, "text", SLICE_BYTES):
             texts = batch.column("text").cast(pa.large_string()).fill_null("").cast(pa.large_binary()).to_pylist()
-            encoded = [ids + end for ids in _tokens[tokenizer_path].encode(texts)]
+            encoded = [ids + end for ids in _tokens[key].encode(texts)]
             cuts = [(row, at) for row, ids in enumerate(encoded) for at in range(0, len(ids), width)]
             pieces = [encoded[row][at : at + width] for row, at in cuts]
             starts = np.array([at for _, at in cuts], dtype=np.int64) // 4
@@ -302,12 +305,12 @@ def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     return ranked.mapInArrow(run, f"{schema}, sequence_id bigint, offset bigint")
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKENS, with_ids: bool = False, cached_words: int = CACHED_WORDS) -> DataFrame:
     """Where each piece of each document goes: ``doc_id, piece, start, length, ids_crc32,
     sequence_id, offset``, and with ``with_ids`` the token ids themselves in ``ids``
     (little-endian 32-bit numbers). Without them far less data moves."""
     columns = ["doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), *["ids"] * with_ids]
-    return pack_pieces(token_pieces(docs, tokenizer_path, size).select(*columns), size)
+    return pack_pieces(token_pieces(docs, tokenizer_path, size, cached_words=cached_words).select(*columns), size)
 
 
 def packed_documents_at(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
