@@ -29,6 +29,8 @@ from touchline.session import scratch_path, scratch_removed
 from touchline.sources import files
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+# Fewer than usual: the workers also hold what the earlier stages left.
+CACHED_WORDS = 100_000
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +56,7 @@ def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of all documents and their places in the training sequences. The
     environment variable ``TOKENIZER_DIR`` names the folder of the tokenizer."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), with_ids=True)
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), with_ids=True, cached_words=CACHED_WORDS)
 
 
 STAGES = [
