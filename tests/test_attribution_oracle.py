@@ -12,6 +12,7 @@ from compare import assert_same_bag, duckdb_views
 from touchline.plans import attribution as A
 from touchline.plans import audit as U
 from touchline.plans import reports as R
+from touchline.plans import retention as P
 from touchline.plans import touches as W
 from touchline.schemas import REPORT_COLUMNS
 from touchline.sources import tables as T
@@ -33,6 +34,8 @@ CASES = [
     (R.appointment_outcomes_at, R.APPOINTMENT_OUTCOMES_SQL),
     (W.shared_revenue_credit_at, W.SHARED_REVENUE_CREDIT_SQL),
     (W.web_touch_conversion_at, W.WEB_TOUCH_CONVERSION_SQL),
+    (W.appointment_funnel_at, W.APPOINTMENT_FUNNEL_SQL),
+    (P.contact_retention_purge_at, P.CONTACT_RETENTION_PURGE_SQL),
     (U.attribution_report_changes_at, U.ATTRIBUTION_REPORT_CHANGES_SQL),
     (U.report_reconciliation_at, U.REPORT_RECONCILIATION_SQL),
 ]

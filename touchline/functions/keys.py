@@ -24,6 +24,12 @@ def clean_email_key(col: Column | str) -> Column:
     return F.when(F.length(cleaned) > 0, cleaned)
 
 
+def spread_nulls(key: Column, *columns: str) -> Column:
+    """A text key for a left join, with values that match nothing in place of nulls. They
+    vary with ``columns``, so that rows without a key do not all meet in one task."""
+    return F.coalesce(key, F.concat(F.lit("\0"), F.xxhash64(*columns).cast("string")))
+
+
 def clean_phone_key(col: Column | str) -> Column:
     """Phone match key: ASCII digits only, with an international '+33' read as '0'.
 

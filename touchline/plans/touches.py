@@ -4,8 +4,9 @@
   led to it, so that the credits add up to real revenue.
 * ``web_touch_conversion`` asks whether quotes that follow a web appointment become orders
   more often than others.
+* ``appointment_funnel`` asks how many appointments are followed by a quote, and by an order.
 
-Neither builds the pairs of options and appointments, which a shared placeholder phone
+None of them builds the pairs of options and appointments, which a shared placeholder phone
 would make quadratic.
 """
 
@@ -14,11 +15,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.functions.casts import utc_date
 from touchline.functions.dates import subtract_months
 from touchline.operators.counting import KEY, SIGN, matches_per_day, signed_keys
-from touchline.operators.latest import latest_day_before
+from touchline.operators.latest import earliest_day_after, latest_day_before
 from touchline.operators.matching import KIND, VALUE, explode_keys
 from touchline.plans.attribution import DEFAULT_MONTHS, DEFAULT_SINCE, filter_appointments_since, filter_options_since, first_touch_ctes_sql, read_inputs
+from touchline.sources.tables import options_at, read_web_appointments
 
 APPOINTMENT = ["_appt", "appt_date"]
 
@@ -115,6 +118,38 @@ def web_touch_conversion(options: DataFrame, appointments: DataFrame, since=DEFA
     return sums.select("quote_month", "web_touch", "n_options", "n_orders", (F.col("n_orders") / F.col("n_options")).alias("order_share"), "revenue")
 
 
+def appointment_funnel(options: DataFrame, web_appointments: DataFrame, since=DEFAULT_SINCE, months: int = DEFAULT_MONTHS) -> DataFrame:
+    """``appt_month, n_appointments, n_quoted, n_ordered``: how many web appointments are
+    followed by a quote, and by an order, of somebody with the same e-mail or phone within
+    ``months``. An appointment is an id with the contacts and the earliest day of the rows
+    that were written last; ids are taken from the raw table, which tells when that was."""
+    rows = web_appointments.where(F.col("appt_id").isNotNull())
+    written = rows.groupBy("appt_id").agg(F.max("updated_at").alias("updated_at"))
+    latest = rows.join(written, ["appt_id", "updated_at"], "left_semi")
+    dated = latest.groupBy("appt_id").agg(F.min(utc_date("appt_at")).alias("appt_date"))
+    dated = filter_appointments_since(dated, since)
+
+    key = [KIND, VALUE]
+    contacts = explode_keys(latest.select("appt_id", "email", "phone"), ["email", "phone"]).select("appt_id", *key).distinct()
+    contacts = contacts.join(dated, "appt_id")
+    quotes = explode_keys(filter_options_since(options, since), ["e_mail", "telephone1"])
+
+    def followed(day: str, name: str) -> DataFrame:
+        # The nearest later day decides: if it is too late, so are all others.
+        nearest = earliest_day_after(contacts, quotes.where(F.col(day).isNotNull()), key, "appt_date", day)
+        return nearest.where(F.col("appt_date") >= subtract_months(day, months)).select(*key, "appt_date", F.lit(1).alias(name))
+
+    found = contacts
+    for day, name in (("first_quote_date", "_quoted"), ("first_order_date", "_ordered")):
+        found = found.join(followed(day, name), [*key, "appt_date"], "left")
+    found = found.groupBy("appt_id").agg(F.max("_quoted").alias("_quoted"), F.max("_ordered").alias("_ordered"))
+    return (
+        dated.join(found, "appt_id", "left")
+        .groupBy(F.trunc("appt_date", "month").alias("appt_month"))
+        .agg(F.count("*").alias("n_appointments"), F.count("_quoted").alias("n_quoted"), F.count("_ordered").alias("n_ordered"))
+    )
+
+
 # Queries over a table folder, each taking (spark, location).
 
 
@@ -126,6 +161,10 @@ def web_touch_conversion_at(spark: SparkSession, location: str) -> DataFrame:
     return web_touch_conversion(*read_inputs(spark, location))
 
 
+def appointment_funnel_at(spark: SparkSession, location: str) -> DataFrame:
+    return appointment_funnel(options_at(spark, location, DEFAULT_SINCE), read_web_appointments(spark, location))
+
+
 # Plain-SQL statements of what the reports compute, for DuckDB over the raw tables. They
 # build every pair.
 
@@ -146,3 +185,22 @@ SELECT CAST(date_trunc('month', quote_date) AS DATE) AS quote_month, web_touch,
        count(order_date) AS n_orders, count(order_date) / count(*) AS order_share,
        coalesce(sum(CAST(order_revenue AS DOUBLE)) FILTER (WHERE order_date IS NOT NULL), 0.0) AS revenue
 FROM quotes GROUP BY ALL"""
+
+APPOINTMENT_FUNNEL_SQL = """WITH latest AS (
+    SELECT appt_id, email, phone, min(CAST(timezone('UTC', appt_at) AS DATE)) OVER (PARTITION BY appt_id) AS appt_date
+    FROM (SELECT *, rank() OVER (PARTITION BY appt_id ORDER BY updated_at DESC) AS age FROM web_appointments WHERE appt_id IS NOT NULL)
+    WHERE age = 1),
+opt AS (
+    SELECT DISTINCT e_mail, telephone1, CAST(timezone('UTC', first_quote_at) AS DATE) AS quoted, CAST(timezone('UTC', first_order_at) AS DATE) AS ordered
+    FROM quote_options WHERE CAST(timezone('UTC', first_quote_at) AS DATE) >= DATE '2025-01-01'),
+met AS (
+    SELECT appt_id, appt_date BETWEEN CAST(quoted - INTERVAL 6 MONTH AS DATE) AND quoted AS q,
+           appt_date BETWEEN CAST(ordered - INTERVAL 6 MONTH AS DATE) AND ordered AS o
+    FROM latest JOIN opt ON email = e_mail OR phone = telephone1),
+found AS (
+    SELECT appt_id, appt_date, coalesce(bool_or(q), false) AS q, coalesce(bool_or(o), false) AS o
+    FROM (SELECT DISTINCT appt_id, appt_date FROM latest WHERE appt_date >= DATE '2025-01-01') LEFT JOIN met USING (appt_id)
+    GROUP BY ALL)
+SELECT CAST(date_trunc('month', appt_date) AS DATE) AS appt_month, count(*) AS n_appointments,
+       count(*) FILTER (WHERE q) AS n_quoted, count(*) FILTER (WHERE o) AS n_ordered
+FROM found GROUP BY ALL"""
