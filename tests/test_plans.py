@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from plan_rows import fixed_plans, operators
 from touchline.plans import attribution as A
+from touchline.plans import quality, reports, sketches
 
 
 def _plan(df) -> str:
@@ -27,3 +29,15 @@ def test_scan_prunes_columns_and_pushes_cutoff(spark, sf001):
     pushed = [line for line in plan.split("\n") if "PushedFilters" in line]
     assert sum("GreaterThanOrEqual(first_quote_at,2025-01-01" in line for line in pushed) > 0
     assert sum("GreaterThanOrEqual(appt_at,2025-01-01" in line for line in pushed) > 0
+
+
+def test_cutoffs_of_profiles_reach_the_scan(spark, sf001):
+    for query in (quality.unreachable_options_at, sketches.approx_days_to_order_quantiles_at):
+        assert "GreaterThanOrEqual(first_quote_at,2025-" in _plan(query(spark, sf001))
+
+
+def test_store_report_plans_the_first_dates_once(spark, sf001):
+    with fixed_plans(spark):
+        found = operators(reports.attribution_by_store_at(spark, sf001))
+    # Matching days, the group's first one, and one lookup per key.
+    assert found["Join"] == 4

@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from plan_rows import fixed_plans
 from touchline.functions.casts import utc_date
 from touchline.plans import sketches
 from touchline.sources.tables import read_quote_options, read_web_appointments
@@ -62,21 +63,17 @@ def test_heavy_keys_bounds(spark, sf001):
     _check_heavy(got, n, exact)
 
 
-def test_heavy_keys_with_tiny_summaries(spark, sf001):
-    # Many partitions with few counters each: the undercount bounds of the
-    # partitions add up to n / (k + 1), which must still separate the shares.
-    appts = read_web_appointments(spark, sf001).repartition(16)
-    n, exact = _exact_counts(spark, sf001)
-    got = {(r.kind, r.value): r.est_rows for r in sketches.approx_heavy_contact_keys(appts, k=50).collect()}
-    for (kind, value), f in exact.items():
-        if f >= 0.001 * n + n / 51:
-            assert (kind, value) in got
-    for key, est in got.items():
-        assert exact[key] - n / 51 <= est <= exact[key]
+def test_heavy_keys_read_the_table_once(spark, sf001):
+    with fixed_plans(spark):
+        found = sketches.approx_heavy_contact_keys_at(spark, sf001)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in plan
+    assert "MapInPandas" not in plan
 
 
-def test_heavy_keys_default_summary_on_partitions(spark, sf001):
+def test_heavy_keys_of_partitions_and_of_no_rows(spark, sf001):
     appts = read_web_appointments(spark, sf001).repartition(16)
     n, exact = _exact_counts(spark, sf001)
     got = {(r.kind, r.value): r.est_rows for r in sketches.approx_heavy_contact_keys(appts).collect()}
     _check_heavy(got, n, exact)
+    assert sketches.approx_heavy_contact_keys(appts.limit(0)).count() == 0

@@ -132,28 +132,19 @@ def first_touch_left_rows(
     A row of a matched group is kept when it has a pair on the group's earliest date
     (however many tied right rows it has), with that date in ``first_col``; rows of
     groups without a match are kept with ``first_col`` null. Repeated left rows stay
-    repeated. Existence is tested with one semi join per key against the distinct key
-    dates of the right side, so ties and placeholder keys never multiply rows.
+    repeated. Each key is looked up once among the distinct key dates of the right side,
+    so ties and placeholder keys never multiply rows.
     """
     check_disjoint(left, right)
     group_cols = list(group_cols)
     firsts = earliest_match_dates(left, right, key_pairs, group_cols, event_col, anchor_col, months)
     with_first = null_safe_join(left, firsts, group_cols, "left")
-    unmatched = with_first.where(F.col(FIRST_DATE).isNull())
-    rest = with_first.where(F.col(FIRST_DATE).isNotNull())
     key_dates = distinct_key_dates(right, [rk for _, rk in key_pairs], event_col)
-    kept = []
+    found = with_first
     for i, (lk, _) in enumerate(key_pairs):
-        kd = key_dates.where(F.col(KIND) == i).drop(KIND)
-        cond = (
-            (F.col(lk) == F.col(VALUE))
-            & (F.col(event_col) == F.col(FIRST_DATE))
-            & lookback_condition(F.col(event_col), F.col(anchor_col), months)
-        )
-        kept.append(rest.join(kd, cond, "left_semi"))
-        if i + 1 < len(key_pairs):
-            rest = rest.join(kd, cond, "left_anti")
-    out = unmatched
-    for part in kept:
-        out = out.unionByName(part)
-    return out.withColumnRenamed(FIRST_DATE, first_col)
+        held = key_dates.where(F.col(KIND) == i).select(F.col(VALUE).alias(f"_value_{i}"), F.col(event_col).alias(f"_day_{i}"))
+        found = found.join(held, (F.col(lk) == F.col(f"_value_{i}")) & (F.col(FIRST_DATE) == F.col(f"_day_{i}")), "left")
+    paired = F.coalesce(*(F.col(f"_day_{i}") for i in range(len(key_pairs)))).isNotNull()
+    within = lookback_condition(F.col(FIRST_DATE), F.col(anchor_col), months)
+    kept = found.where(F.col(FIRST_DATE).isNull() | (paired & within))
+    return kept.select(*left.columns, F.col(FIRST_DATE).alias(first_col))

@@ -24,7 +24,7 @@ from touchline.functions.keys import clean_email_key, clean_phone_key, spread_nu
 from touchline.operators.components import connected_components
 from touchline.plans.attribution import DEFAULT_SINCE
 from touchline.session import scratch_path
-from touchline.sources.tables import read_quote_options, read_web_appointments
+from touchline.sources.tables import quoted_since, read_quote_options, read_web_appointments
 
 MAX_PARTNERS = 5
 CUSTOMER = ["kind", "contact"]
@@ -134,7 +134,7 @@ def store_switching(options: DataFrame, since: str = DEFAULT_SINCE) -> DataFrame
     Orders are first summed per customer, store and day, so that the stores of a customer
     meet days and not rows."""
     quoted = utc_date("first_quote_at")
-    rows = options.where((quoted >= F.lit(since).cast("date")) & F.col("store_file").isNotNull()).distinct()
+    rows = quoted_since(options, since).where(F.col("store_file").isNotNull()).distinct()
     store = F.upper(F.regexp_replace("store_file", r"(?U)^\s+|\s+$", ""))
     starts = rows.groupBy(*CUSTOMER, store.alias("quote_store")).agg(F.min(quoted).alias("_start"))
     orders = (

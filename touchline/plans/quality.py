@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.casts import utc_date
-from touchline.sources.tables import read_quote_options, read_web_appointments
+from touchline.sources.tables import quoted_since, read_quote_options, read_web_appointments
 
 PLACEHOLDER_PHONE = "0000000000"
 _WS_EDGE = r"(?U)^\s|\s$"
@@ -103,7 +103,7 @@ def option_group_duplicates(quote_options: DataFrame) -> DataFrame:
 
 def unreachable_options(quote_options: DataFrame, since: str = "2025-01-01") -> DataFrame:
     """Per store: options since the cutoff with no contact key or no order date."""
-    opts = quote_options.where(utc_date("first_quote_at") >= F.lit(since).cast("date"))
+    opts = quoted_since(quote_options, since)
     no_contact = F.col("e_mail").isNull() & F.col("telephone1").isNull()
     no_order = F.col("first_order_at").isNull()
     return opts.groupBy("store_file").agg(

@@ -4,26 +4,19 @@
   register set per store merged map-side.
 * Quote-to-order day quantiles: ``percentile_approx`` (a mergeable quantile summary)
   with rank error at most n / accuracy.
-* Heavy contact values: a Misra-Gries summary. Each partition keeps at most ``k``
-  counters (exact counts with the (k+1)-th largest subtracted), partitions are merged
-  by summing counters and subtracting again. Every estimate undercounts by at most
-  n / (k + 1) (the per-partition bounds add up), so only ``k`` values per partition
-  ever leave a task, however many distinct values the table holds.
+* Heavy contact values: counted exactly, as counts merge map-side like a sketch does and
+  the result is as small.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.casts import utc_date
-from touchline.sources.tables import read_quote_options, read_web_appointments
+from touchline.sources.tables import quoted_since, read_quote_options, read_web_appointments
 
 HEAVY_SHARE = 0.001
-LIGHT_SHARE = 0.0005
 
 
 def approx_distinct_contacts_by_store(quote_options: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -39,7 +32,7 @@ def approx_days_to_order_quantiles(
 ) -> DataFrame:
     """Approximate quantiles of order date minus quote date (days) since the cutoff."""
     q, o = utc_date("first_quote_at"), utc_date("first_order_at")
-    days = quote_options.where((q >= F.lit(since).cast("date")) & o.isNotNull()).select(F.datediff(o, q).alias("d"))
+    days = quoted_since(quote_options, since).where(o.isNotNull()).select(F.datediff(o, q).alias("d"))
     est = days.agg(F.percentile_approx("d", list(quantiles), accuracy).alias("est"))
     return est.select(
         F.posexplode("est").alias("i", "days_estimate")
@@ -49,53 +42,22 @@ def approx_days_to_order_quantiles(
     )
 
 
-def _misra_gries(counts: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Keep at most k counters: subtract the (k+1)-th largest count, drop non-positive."""
-    if len(counts) <= k:
-        return counts
-    cut = counts["n"].nlargest(k + 1).iloc[-1]
-    kept = counts.assign(n=counts["n"] - cut)
-    return kept[kept["n"] > 0]
-
-
-def heavy_hitter_summary(rows: DataFrame, columns: dict[str, str], k: int) -> DataFrame:
-    """Summed per-partition Misra-Gries counters of (kind, value) for each kind's
-    column in ``columns`` (kind -> column; nulls ignored), with one extra row (kind
-    null) whose ``rows`` sums to the table's row count n. Each kind keeps its own
-    ``k`` counters, so every counter undercounts by at most n / (k + 1)."""
-
-    def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        n_rows = 0
-        parts = []
-        frames = list(batches)
-        for b in frames:
-            n_rows += len(b)
-        for kind, col in columns.items():
-            vals = pd.concat([b[col] for b in frames], ignore_index=True) if frames else pd.Series([], dtype=object)
-            counts = vals.dropna().value_counts(sort=False).rename_axis("value").reset_index(name="n")
-            parts.append(_misra_gries(counts, k).assign(kind=kind))
-        parts.append(pd.DataFrame({"kind": [None], "value": [None], "n": [0]}))
-        out = pd.concat(parts, ignore_index=True)
-        out["rows"] = 0
-        out.loc[out["kind"].isna(), "rows"] = n_rows
-        yield out[["kind", "value", "n", "rows"]]
-
-    partial = rows.select(*columns.values()).mapInPandas(per_partition, "kind string, value string, n long, rows long")
-    return partial.groupBy("kind", "value").agg(F.sum("n").alias("n"), F.sum("rows").alias("rows"))
-
-
-def approx_heavy_contact_keys(web_appointments: DataFrame, k: int = 4000) -> DataFrame:
-    """Contact values held by at least 0.1% of appointment rows (none under 0.05%),
-    with estimated row counts, from one pass over the table."""
-    summary = heavy_hitter_summary(web_appointments, {"email": "email", "phone": "phone"}, k)
-    n_total = summary.where(F.col("kind").isNull()).agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
-    # Each partition's counters undercount by at most its rows / (k + 1), so the
-    # summed counters undercount by at most n / (k + 1) < 0.025% of n. A value at
-    # 0.1% of n therefore scores at least 0.075%, and one under 0.05% scores less.
-    threshold = int(n_total) * (HEAVY_SHARE + LIGHT_SHARE) / 2
-    return summary.where(F.col("kind").isNotNull() & (F.col("n") >= F.lit(threshold))).select(
-        "kind", "value", F.col("n").cast("long").alias("est_rows")
+def approx_heavy_contact_keys(web_appointments: DataFrame) -> DataFrame:
+    """Contact values held by at least 0.1% of appointment rows, with their row counts.
+
+    Values are counted before the shuffle, so a placeholder held by millions of rows is one
+    row per task by then. All rows are counted along with the values, under a null kind, so
+    the table is read once."""
+    entries = F.array(
+        F.struct(F.lit("email").alias("kind"), F.col("email").alias("value")),
+        F.struct(F.lit("phone").alias("kind"), F.col("phone").alias("value")),
+        F.struct(F.lit(None).cast("string").alias("kind"), F.lit("").alias("value")),
     )
+    values = web_appointments.select(F.explode(entries).alias("_c")).select("_c.kind", "_c.value").where(F.col("value").isNotNull())
+    # A filter on an aggregate stays above it, so both readers share one shuffle.
+    counts = values.groupBy("kind", "value").agg(F.count(F.lit(1)).alias("est_rows"), F.max(F.col("kind").isNull()).alias("_all"))
+    n_rows = counts.where("_all").agg(F.max("est_rows")).scalar()
+    return counts.where(~F.col("_all") & (F.col("est_rows") >= n_rows * HEAVY_SHARE)).select("kind", "value", "est_rows")
 
 
 def approx_distinct_contacts_by_store_at(spark: SparkSession, location: str) -> DataFrame:

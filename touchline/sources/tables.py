@@ -70,17 +70,22 @@ def _since_instant(since: str | dt.date) -> dt.datetime:
     return dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
 
 
-def options_at(spark: SparkSession, location: str, quoted_since: str | dt.date | None = None) -> DataFrame:
+def quoted_since(raw: DataFrame, since: str | dt.date) -> DataFrame:
+    """The raw option rows whose UTC quote date is on or after a day. The UTC date of a
+    timestamp is that exactly when the timestamp is at or after the day's UTC midnight, a
+    comparison that Parquet can evaluate on row-group statistics."""
+    return raw.where(F.col("first_quote_at") >= F.lit(_since_instant(since)))
+
+
+def options_at(spark: SparkSession, location: str, since: str | dt.date | None = None) -> DataFrame:
     """Typed options read from a table folder.
 
-    With ``quoted_since``, rows quoted before that day are skipped at the scan: the
-    UTC date of a timestamp is on or after a day exactly when the timestamp is at or
-    after that day's UTC midnight, a comparison Parquet can evaluate on row-group
-    statistics. Callers still apply their own exact date filter.
+    With ``since``, rows quoted before that day are skipped at the scan. Callers still
+    apply their own date filter.
     """
     raw = read_quote_options(spark, location)
-    if quoted_since is not None:
-        raw = raw.where(F.col("first_quote_at") >= F.lit(_since_instant(quoted_since)))
+    if since is not None:
+        raw = quoted_since(raw, since)
     return load_options(raw)
 
 
