@@ -5,7 +5,7 @@ The table keeps, under one location:
 * ``inputs/<name>/b=<id>``: every change set ever applied, one folder per input and
   batch (the full input is the union of its folders);
 * ``result/v=<id>/_bucket=<k>``: the result, hash-bucketed on the group key, so an
-  update rewrites only the buckets holding a touched group;
+  update reads and rewrites only the buckets holding a touched group;
 * ``_versions/<stamp>``: commit records (JSON) naming the current folders and the
   batch ids already applied.
 
@@ -31,6 +31,8 @@ from touchline.operators.ranking import null_safe_join
 from touchline.sources import files
 
 BUCKET = "_bucket"
+# Tasks that write one bucket, so that a large group is not written by one alone.
+WRITERS = 4
 
 TouchedFn = Callable[[Mapping[str, DataFrame], Mapping[str, DataFrame]], DataFrame]
 RecomputeFn = Callable[[Mapping[str, DataFrame], DataFrame], DataFrame]
@@ -132,12 +134,14 @@ class GroupReplaceTable:
 
         result_paths = dict(state["result"])
         if buckets:
-            old = self.result(state).withColumn(BUCKET, self._bucket_of()).where(F.col(BUCKET).isin(buckets))
+            stored = [state["result"][str(b)] for b in buckets if str(b) in state["result"]]
+            old = self._read(stored, self.result_schema).withColumn(BUCKET, self._bucket_of())
             kept = null_safe_join(old, touched.select(*self.group_cols), self.group_cols, "left_anti")
             fresh = recompute(all_inputs, touched.drop(BUCKET)).select(*self.result_schema.fieldNames())
             fresh = fresh.withColumn(BUCKET, self._bucket_of())
             version = f"{self.location}/result/v={time.time_ns():020d}-{uuid.uuid4().hex}"
-            kept.unionByName(fresh).repartition(F.col(BUCKET)).write.partitionBy(BUCKET).parquet(version)
+            writer = F.pmod(F.xxhash64(*self.result_schema.fieldNames()), F.lit(WRITERS))
+            kept.unionByName(fresh).repartition(F.col(BUCKET), writer).write.partitionBy(BUCKET).parquet(version)
             written = set(files.list_names(self.spark, version))
             for b in buckets:
                 folder = f"{BUCKET}={b}"
