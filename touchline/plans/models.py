@@ -6,8 +6,8 @@
   appointments share a key in the six months up to the quote (placeholder keys show
   up as huge counts, which the model can learn to discount), and the quote's age at
   the end of the data (recent quotes have had less time to convert). Option groups
-  are split by a hash of (store, reference): four fifths train the model, and the
-  held-out fifth is scored.
+  are split by a hash of (store, reference): four fifths train the model; all
+  options are scored, and those of the held-out fifth are marked.
 * Touch-to-order lag: the expected days from first web touch to order per store and
   season (quarter of the order), a per-(store, season) mean shrunk towards the
   season's mean across stores, so a store with few attributed orders borrows
