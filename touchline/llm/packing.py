@@ -93,7 +93,8 @@ class WordTokens:
         if b"<" in word:
             return word, b""
         stem = word.rstrip(CLOSING)
-        if stem and stem != word and stem.decode("utf-8", "replace")[-1].isalnum():
+        last = stem[-1:]
+        if stem != word and (last.isalnum() or (last >= b"\x80" and stem.decode("utf-8", "replace")[-1].isalnum())):
             return stem.lower(), word[len(stem) :]
         return word.lower(), b""
 
@@ -104,7 +105,7 @@ class WordTokens:
             self.known = {}
         if len(self.parts) > self.cached_words:
             self.parts = {}
-        new = {w: self._cut(w) for w in set(chain.from_iterable(words)) if w not in self.known}
+        new = {w: self._cut(w) for w in set().union(*words).difference(self.known)}
         parts = [p for p in set(chain.from_iterable(new.values())) if p not in self.parts]
         self.parts.update(zip(parts, self._ids(parts), strict=True))
         self.known.update((w, self.parts[stem] + self.parts[end]) for w, (stem, end) in new.items())
