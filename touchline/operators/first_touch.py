@@ -30,6 +30,7 @@ from touchline.operators.matching import (
     distinct_key_dates,
     earlier_keys_differ,
     explode_keys,
+    key_at,
     lookback_condition,
 )
 from touchline.operators.ranking import null_safe_join
@@ -87,33 +88,29 @@ def first_touch_join(
     firsts = earliest_match_dates(left, right, key_pairs, group_cols, event_col, anchor_col, months)
     with_first = null_safe_join(left, firsts, group_cols, "left")
 
-    # One left outer join finishes both cases: a row of a matched group is exploded
-    # into its keys and keeps only the entries that pair on the earliest date; a row
+    # One left outer join finishes both cases: a row of a matched group is repeated for
+    # each of its keys and keeps only the entries that pair on the earliest date; a row
     # of an unmatched group becomes a single keyless entry, which the outer join pads
-    # with nulls.
+    # with nulls. In place of a key it has a hash, so that such rows do not all meet in one
+    # task. Keys are read from their columns when rows are compared; they do not move twice.
     lkeys = [lk for lk, _ in key_pairs]
     rkeys = [rk for _, rk in key_pairs]
-    keyed = F.array(*[F.struct(F.lit(i).alias("k"), F.col(c).cast("string").alias("v")) for i, c in enumerate(lkeys)])
-    keyless = F.array(F.struct(F.lit(-1).alias("k"), F.lit(None).cast("string").alias("v")))
-    entries = F.when(F.col(FIRST_DATE).isNull(), keyless).otherwise(keyed)
-    left_long = (
-        with_first.withColumn("_entry", F.explode(entries))
-        .select("*", F.col("_entry.k").alias(KIND), F.col("_entry.v").alias(VALUE))
-        .drop("_entry")
-        .where((F.col(KIND) < 0) | F.col(VALUE).isNotNull())
-    )
-    right_long = explode_keys(
-        right.where(F.col(event_col).isNotNull()), rkeys, kind="_r_kind", value="_r_value"
-    ).withColumn("_r_hit", F.lit(True))
+    kinds = F.array(*(F.lit(i) for i in range(len(key_pairs))))
+    entries = F.when(F.col(FIRST_DATE).isNull(), F.array(F.lit(-1))).otherwise(kinds)
+    spread = F.xxhash64(*group_cols, anchor_col, *lkeys).cast("string")
+    left_value = F.when(F.col(KIND) < 0, spread).otherwise(key_at(F.col(KIND), lkeys))
+    right_value = key_at(F.col("_r_kind"), rkeys)
+    left_long = with_first.withColumn(KIND, F.explode(entries)).where(left_value.isNotNull())
+    right_long = right.where(F.col(event_col).isNotNull()).withColumn("_r_kind", F.explode(kinds)).where(right_value.isNotNull())
     cond = (
         (F.col(KIND) == F.col("_r_kind"))
-        & (F.col(VALUE) == F.col("_r_value"))
+        & (left_value == right_value)
         & (F.col(event_col) == F.col(FIRST_DATE))
         & lookback_condition(F.col(event_col), F.col(anchor_col), months)
         & earlier_keys_differ(F.col(KIND), key_pairs)
     )
     joined = left_long.join(right_long, cond, "left_outer")
-    kept = joined.where((F.col(KIND) < 0) | F.col("_r_hit").isNotNull())
+    kept = joined.where((F.col(KIND) < 0) | F.col("_r_kind").isNotNull())
     return kept.select(*left.columns, *right.columns)
 
 

@@ -81,6 +81,11 @@ def distinct_key_dates(right: DataFrame, right_keys: Sequence[str], event_col: s
     return explode_keys(slim, right_keys).select(KIND, VALUE, event_col).distinct()
 
 
+def key_at(kind: Column, key_cols: Sequence[str]) -> Column:
+    """The value of the key with the number ``kind``."""
+    return F.coalesce(*(F.when(kind == i, F.col(c).cast("string")) for i, c in enumerate(key_cols)))
+
+
 def match_any_key(
     left: DataFrame,
     right: DataFrame,
