@@ -17,9 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline import schemas
-from touchline.operators.matching import explode_keys
+from touchline.operators.matching import KIND, VALUE, distinct_key_dates, explode_keys, lookback_condition
 from touchline.operators.ranking import null_safe_join
-from touchline.plans.attribution import DEFAULT_MONTHS, DEFAULT_SINCE, first_touch_attribution
+from touchline.plans.attribution import (
+    DEFAULT_MONTHS,
+    DEFAULT_SINCE,
+    filter_appointments_since,
+    filter_options_since,
+    first_touch_attribution,
+)
 from touchline.session import scratch_path
 from touchline.sources import files, snapshots
 from touchline.sources.group_table import GroupReplaceTable
@@ -75,20 +81,29 @@ def attribution_table(spark: SparkSession, location: str) -> GroupReplaceTable:
     )
 
 
-def _touched_groups(all_inputs, new_rows) -> DataFrame:
-    """Groups of new option rows, and groups sharing a contact key with new appointments."""
-    options = all_inputs["options"]
-    new_opts = new_rows["options"].select(F.col("store_file").alias("store_id"), "option_ref")
-    new_keys = (
-        explode_keys(new_rows["appointments"].select("email", "phone"), ["email", "phone"])
-        .select("_key_kind", "_key_value")
-        .distinct()
-    )
-    opt_keys = explode_keys(options.select("store_file", "option_ref", "e_mail", "telephone1"), ["e_mail", "telephone1"])
-    sharing = opt_keys.join(new_keys, ["_key_kind", "_key_value"], "left_semi").select(
-        F.col("store_file").alias("store_id"), "option_ref"
-    )
-    return new_opts.unionByName(sharing)
+def _touched_groups(since: str, months: int):
+    """Groups of new option rows, and groups with a row that a new appointment can match.
+    Rows before the cutoff are in no report, so they touch nothing."""
+
+    def run(all_inputs, new_rows) -> DataFrame:
+        options = filter_options_since(all_inputs["options"], since)
+        new_opts = filter_options_since(new_rows["options"], since).select(F.col("store_file").alias("store_id"), "option_ref")
+        new_days = distinct_key_dates(filter_appointments_since(new_rows["appointments"], since), ["email", "phone"], "appt_date")
+        opt_keys = explode_keys(
+            options.where(F.col("first_order_date").isNotNull()).select("store_file", "option_ref", "first_order_date", "e_mail", "telephone1"),
+            ["e_mail", "telephone1"],
+            kind="_o_kind",
+            value="_o_value",
+        ).drop("e_mail", "telephone1")
+        matches = (
+            (F.col("_o_kind") == F.col(KIND))
+            & (F.col("_o_value") == F.col(VALUE))
+            & lookback_condition(F.col("appt_date"), F.col("first_order_date"), months)
+        )
+        sharing = opt_keys.join(new_days, matches, "left_semi").select(F.col("store_file").alias("store_id"), "option_ref")
+        return new_opts.unionByName(sharing)
+
+    return run
 
 
 def _recompute(since: str, months: int):
@@ -113,11 +128,33 @@ def apply_attribution_changes(
     return table.apply(
         batch_id,
         {"options": new_options, "appointments": new_appointments},
-        _touched_groups,
+        _touched_groups(since, months),
         _recompute(since, months),
     )
 
 
+def _rows_beyond(rows: DataFrame, known: DataFrame | None, folder: str) -> DataFrame:
+    """``rows`` without those of ``known``, repeats counted. Hashes are compared first, so
+    that only rows whose hash is not held equally often on both sides move whole. What
+    differs is written to ``folder``."""
+    if known is None:
+        return rows
+    spark = rows.sparkSession
+    mark = F.xxhash64(*rows.columns).alias("_mark")
+
+    def marks(side: DataFrame, sign: int) -> DataFrame:
+        # A second hash is added up, as different rows may share the first.
+        return side.select(mark, F.lit(sign).alias("_n"), (F.hash(F.lit(1), *rows.columns).cast("long") * sign).alias("_sum"))
+
+    sums = marks(rows, 1).unionByName(marks(known, -1)).groupBy("_mark").agg(F.sum("_n").alias("_n"), F.sum("_sum").alias("_sum"))
+    sums.where("_n != 0 OR _sum != 0").select("_mark").write.parquet(folder)
+    differing = spark.read.parquet(folder)
+    if differing.isEmpty():
+        return rows.limit(0)
+    new, old = (side.withColumn("_mark", mark).join(differing, "_mark", "left_semi").drop("_mark") for side in (rows, known))
+    return new.exceptAll(old)
+
+
 def incremental_attribution_refresh(
     spark: SparkSession,
     source_location: str,
@@ -137,7 +174,7 @@ def incremental_attribution_refresh(
     table = attribution_table(spark, table_location)
     state, staged = table.state(), scratch_path(spark, "refresh-changes")
     for name, rows in (("options", load_options(options)), ("appointments", load_appointments(appointments))):
-        rows.exceptAll(table.input(name, state)).write.parquet(f"{staged}/{name}")
+        _rows_beyond(rows, table.input(name, state) if state["inputs"].get(name) else None, f"{staged}/differing-{name}").write.parquet(f"{staged}/{name}")
     changes = [spark.read.parquet(f"{staged}/{name}") for name in ("options", "appointments")]
     if not all(rows.isEmpty() for rows in changes):
         apply_attribution_changes(table, uuid.uuid4().hex, *changes)
