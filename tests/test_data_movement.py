@@ -7,10 +7,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from plan_rows import fixed_plans
+from plan_rows import fixed_plans, most_joined_rows
 from touchline import schemas
 from touchline.operators.components import _choices, _contracted, connected_components
-from touchline.plans import refresh
+from touchline.plans import refresh, reports
 from touchline.plans.attribution import first_touch_attribution
 
 DAY = dt.date(2025, 9, 1)
@@ -43,6 +43,13 @@ def test_unmatched_options_are_spread_over_tasks(spark):
     assert max(sizes) < 400
 
 
+def test_options_that_never_match_are_followed_once_for_all_lookbacks(spark):
+    appts = _appointments(spark, [(1, DAY, None, "o1@made.example")])
+    counts = reports.lookback_sensitivity(_unmatched(spark, 300), appts)
+    assert {tuple(r) for r in counts.collect()} == {(m, 300, 1) for m in range(1, 13)}
+    assert most_joined_rows(counts) < 600
+
+
 def test_contraction_leaves_no_edge_between_joined_pairs(spark):
     pairs = spark.range(100).select((F.col("id") * 2 + 1).alias("hi"), (F.col("id") * 2).alias("lo"))
     assert _contracted(pairs, _choices(pairs, 1)).count() == 0

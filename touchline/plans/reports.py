@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.operators.first_touch import FIRST_DATE, earliest_match_dates
 from touchline.plans.attribution import (
     CLEAN_EMAIL,
     CLEAN_KEYS,
@@ -18,7 +19,9 @@ from touchline.plans.attribution import (
     DEFAULT_MONTHS,
     DEFAULT_SINCE,
     GROUP_COLS,
+    RAW_KEYS,
     filter_appointments_since,
+    filter_options_since,
     first_touch_attribution,
     first_touch_option_rows,
     first_touch_rows,
@@ -115,19 +118,38 @@ def tied_first_touches(report: DataFrame) -> DataFrame:
 def lookback_sensitivity(options: DataFrame, appointments: DataFrame, since=DEFAULT_SINCE, max_months: int = 12) -> DataFrame:
     """Report rows and matched groups for every lookback from 1 to ``max_months``.
 
-    One plan: each option row is replicated once per lookback length, and the
-    length joins the group key, so all twelve reports share one scan of each input.
+    Option rows with the same group, keys and order date fare alike, so they are counted and
+    followed as one; so are appointments with the same keys and day. A group without a match
+    in the longest lookback has none in a shorter one: its rows are followed once, with a
+    length of 0, and count for every length. Other groups are followed for the longest
+    lookback, whose result holds for all lengths that reach from the group's last order to
+    its first touch, and once for every shorter length.
     """
+    same = [*GROUP_COLS, "e_mail", "telephone1", "first_order_date"]
+    counted = filter_options_since(options, since).groupBy(*same).agg(F.count(F.lit(1)).alias("_rows"), F.max("first_quote_date").alias("first_quote_date"))
+    held = filter_appointments_since(appointments, since).groupBy("email", "phone", "appt_date").agg(F.count(F.lit(1)).alias("_held"))
+    longest = earliest_match_dates(counted, held, RAW_KEYS, GROUP_COLS, "appt_date", "first_order_date", max_months)
     lengths = F.sequence(F.lit(1), F.lit(max_months))
-    opts = options.withColumn("lookback_months", F.explode(lengths))
-    rows = first_touch_rows(
-        opts, appointments, since, months="lookback_months", group_cols=["lookback_months", *GROUP_COLS]
+    last_orders = counted.groupBy(*GROUP_COLS).agg(F.max("first_order_date").alias("_last"))
+    reaching = F.array_min(F.filter(lengths, lambda m: F.add_months("_last", -m) <= F.col(FIRST_DATE)))
+    groups = null_safe_join(last_orders, longest, GROUP_COLS).select(*GROUP_COLS, F.coalesce(reaching, F.lit(max_months)).alias("_steady"))
+    asked = F.when(F.col("_steady").isNull(), F.array(F.lit(0))).otherwise(
+        F.filter(lengths, lambda m: (m < F.col("_steady")) | (m == max_months))
     )
+    followed = null_safe_join(counted, groups, GROUP_COLS, "left").withColumn("lookback_months", F.explode(asked))
+    rows = first_touch_rows(followed, held, since, months="lookback_months", group_cols=["lookback_months", *GROUP_COLS])
     per_group = rows.groupBy("lookback_months", *GROUP_COLS).agg(
-        F.count(F.lit(1)).alias("_n"),
+        F.sum(F.col("_rows") * F.coalesce("_held", F.lit(1))).alias("_n"),
         F.max(F.col("appt_date").isNotNull().cast("int")).alias("_matched"),
+        F.max("_steady").alias("_steady"),
     )
-    counts = per_group.groupBy("lookback_months").agg(F.sum("_n").alias("_n"), F.sum("_matched").alias("_matched"))
+    counts = per_group.groupBy("lookback_months", "_steady").agg(F.sum("_n").alias("_n"), F.sum("_matched").alias("_matched"))
+    holds_for = (
+        F.when(F.col("lookback_months") == 0, lengths)
+        .when(F.col("lookback_months") == max_months, F.sequence("_steady", F.lit(max_months)))
+        .otherwise(F.array("lookback_months"))
+    )
+    counts = counts.select(F.explode(holds_for).alias("lookback_months"), "_n", "_matched").groupBy("lookback_months").agg(F.sum("_n").alias("_n"), F.sum("_matched").alias("_matched"))
     every_length = options.sparkSession.range(1, max_months + 1).select(F.col("id").cast("int").alias("lookback_months"))
     return every_length.join(counts, "lookback_months", "left").select(
         "lookback_months",
