@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from touchline.operators.matching import explode_keys
 from touchline.plans.attribution import DEFAULT_SINCE, filter_appointments_since, filter_options_since, read_inputs
 from touchline.plans.attribution import first_touch_attribution
+from touchline.session import scratch_path
 
 TOUCH_MONTHS = 6
 HOLDOUT_FOLDS = 5
@@ -97,7 +98,10 @@ def conversion_features(options: DataFrame, appointments: DataFrame, since: str
 def order_conversion_model(options: DataFrame, appointments: DataFrame, since: str = DEFAULT_SINCE) -> DataFrame:
     """Every option since the cutoff with its learned order probability. The model is
     fitted on four fifths of the groups; ``held_out`` marks the options of the others."""
-    feats = conversion_features(options, appointments, since)
+    spark, folder = options.sparkSession, scratch_path(options.sparkSession, "conversion-features")
+    # Written once: every stage of the pipeline reads the features, and so does the scoring.
+    conversion_features(options, appointments, since).write.parquet(folder)
+    feats = spark.read.parquet(folder)
     train = feats.where(~holdout("store_file", "option_ref"))
     pipeline = Pipeline(
         stages=[
