@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from plan_rows import fixed_plans, most_joined_rows, operators
 from touchline import schemas
 from touchline.operators.components import _choices, _contracted, connected_components
-from touchline.plans import models, refresh, reports
+from touchline.plans import customers, models, refresh, reports
 from touchline.plans.attribution import first_touch_attribution
 
 DAY = dt.date(2025, 9, 1)
@@ -86,3 +86,11 @@ def test_rows_beyond_known_ones_count_repeats(spark, scratch):
     known = spark.createDataFrame([(1, "a"), (3, "c")], "n int, t string")
     assert sorted(tuple(r) for r in refresh._rows_beyond(rows, known, f"{scratch}/some").collect()) == [(1, "a"), (2, None)]
     assert refresh._rows_beyond(rows, rows, f"{scratch}/none").count() == 0
+
+
+def test_customer_rows_move_once_to_their_option(spark, sf0001, scratch):
+    options, appointments = customers.assign_customers(
+        *(spark.read.parquet(f"{sf0001}/{name}.parquet") for name in ("quote_options", "web_appointments")), scratch
+    )
+    with fixed_plans(spark):
+        assert operators(customers.customer_master(options, appointments))["Exchange"] == 3

@@ -49,17 +49,21 @@ def contact_customers(pairs: DataFrame, max_partners: int = MAX_PARTNERS) -> Dat
     return connected_components(unshared("email", "phone").unionByName(unshared("phone", "email")), links)
 
 
-def _with_customer(rows: DataFrame, customers: DataFrame, email: str, phone: str) -> DataFrame:
-    """``rows`` with ``kind`` and ``contact`` of their customer, null without one."""
-
-    def named(kind: str) -> DataFrame:
-        return customers.where(F.col("id.kind") == kind).select(F.col("id.value").alias(f"_{kind}"), F.col("component").alias(f"_by_{kind}"))
-
+def _with_customer(rows: DataFrame, customers: DataFrame, shared: DataFrame, email: str, phone: str) -> DataFrame:
+    """``rows`` with ``kind`` and ``contact`` of their customer, null without one. An unshared
+    e-mail tells the customer, else the phone does. ``shared`` (the shared ``email``) is
+    small, so that whole rows move once, to the one contact that counts."""
     keyed = rows.withColumn("_email", spread_nulls(clean_email_key(email), "updated_at"))
-    keyed = keyed.withColumn("_phone", spread_nulls(clean_phone_key(phone), "updated_at"))
-    found = keyed.join(named("email"), "_email", "left").join(named("phone"), "_phone", "left")
-    customer = F.coalesce("_by_email", "_by_phone")
-    return found.select(*rows.columns, customer["kind"].alias("kind"), customer["value"].alias("contact"))
+    keyed = keyed.join(shared.select(F.col("email").alias("_shared")), F.col("_email") == F.col("_shared"), "left")
+    by_email = clean_email_key(email).isNotNull() & F.col("_shared").isNull()
+    keyed = keyed.select(
+        *rows.columns,
+        F.when(by_email, "email").otherwise("phone").alias("_kind"),
+        F.when(by_email, F.col("_email")).otherwise(spread_nulls(clean_phone_key(phone), "updated_at")).alias("_value"),
+    )
+    named = customers.select(F.col("id.kind").alias("_c_kind"), F.col("id.value").alias("_c_value"), F.col("component.kind").alias("kind"), F.col("component.value").alias("contact"))
+    found = keyed.join(named, (F.col("_kind") == F.col("_c_kind")) & (F.col("_value") == F.col("_c_value")), "left")
+    return found.select(*rows.columns, "kind", "contact")
 
 
 def assign_customers(quote_options: DataFrame, web_appointments: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -70,7 +74,11 @@ def assign_customers(quote_options: DataFrame, web_appointments: DataFrame, fold
     contacts = quote_options.select(clean_email_key("e_mail").alias("email"), clean_phone_key("telephone1").alias("phone"))
     contacts = contacts.unionByName(web_appointments.select(clean_email_key("email").alias("email"), clean_phone_key("phone").alias("phone")))
     contacts.distinct().write.parquet(f"{folder}/contacts")
-    customers = contact_customers(spark.read.parquet(f"{folder}/contacts"))
+    pairs = spark.read.parquet(f"{folder}/contacts")
+    customers = contact_customers(pairs)
+    partners = pairs.dropna().groupBy("email").agg(F.count("phone").alias("_partners"))
+    partners.where(F.col("_partners") > MAX_PARTNERS).select("email").write.parquet(f"{folder}/shared-emails")
+    shared = spark.read.parquet(f"{folder}/shared-emails")
 
     def written(name: str, rows: DataFrame) -> DataFrame:
         rows = rows.withColumn("known", F.col("contact").isNotNull().cast("int"))
@@ -78,8 +86,8 @@ def assign_customers(quote_options: DataFrame, web_appointments: DataFrame, fold
         return spark.read.schema(rows.schema).parquet(f"{folder}/{name}").where("known = 1").drop("known")
 
     return (
-        written("options", _with_customer(quote_options, customers, "e_mail", "telephone1")),
-        written("appointments", _with_customer(web_appointments, customers, "email", "phone")),
+        written("options", _with_customer(quote_options, customers, shared, "e_mail", "telephone1")),
+        written("appointments", _with_customer(web_appointments, customers, shared, "email", "phone")),
     )
 
 
@@ -93,7 +101,9 @@ def customer_master(options: DataFrame, appointments: DataFrame) -> DataFrame:
     repeats of a row give their revenue once."""
     quoted, ordered = utc_date("first_quote_at"), F.col("first_order_at").isNotNull()
     by_option = (
-        options.distinct()
+        # Dealt by option, repeats meet as well, and whole rows move once.
+        options.repartition(*CUSTOMER, "store_file", "option_ref")
+        .distinct()
         .groupBy(*CUSTOMER, "store_file", "option_ref")
         .agg(
             F.max(ordered.cast("long")).alias("_ordered"),
