@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from plan_rows import fixed_plans, most_joined_rows, operators
 from touchline import schemas
 from touchline.operators.components import _choices, _contracted, connected_components
-from touchline.plans import customers, models, refresh, reports
+from touchline.plans import customers, jobs, models, refresh, reports
 from touchline.plans.attribution import first_touch_attribution
 
 DAY = dt.date(2025, 9, 1)
@@ -94,3 +94,17 @@ def test_customer_rows_move_once_to_their_option(spark, sf0001, scratch):
     )
     with fixed_plans(spark):
         assert operators(customers.customer_master(options, appointments))["Exchange"] == 3
+
+
+def test_csv_of_unmatched_options_has_no_dominant_file(spark, scratch):
+    appts = _appointments(spark, [(1, DAY, None, "a@made.example")])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with fixed_plans(spark):
+            back = jobs.report_csv_round_trip(first_touch_attribution(_unmatched(spark, 800), appts), scratch)
+            sizes = [r["count"] for r in back.groupBy(F.input_file_name().alias("file")).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sum(sizes) == 800
+    assert max(sizes) < 400
