@@ -1,15 +1,14 @@
 """First touch with ties: each left row joined to the right rows of its group's
 earliest matched date, in two passes that stay bounded on placeholder keys.
 
-Pass 1 finds the earliest matched date of each group. The right side is reduced to
-distinct (key kind, key value, date) first, so a key shared by millions of rows still
-offers each left row at most one candidate per day of its lookback window; the
-per-group minimum is a map-side-combined aggregation.
+Pass 1 finds the earliest matched date of each group. The right side is reduced to one
+list of dates per key first, so a key shared by millions of rows still meets each left row
+once; the per-group minimum is a map-side-combined aggregation.
 
 Pass 2 joins each left row of a matched group to the right rows on (key, that date),
 rechecking the row's own window, so only rank-1 pairs are ever produced. Left rows of
-groups without any match are kept once, padded with nulls. Rows of a matched group
-that have no pair on the earliest date drop out, as they would rank behind it.
+groups without any match are kept once, padded with nulls; they never move by key. Rows of
+a matched group that have no pair on the earliest date drop out, as they would rank behind it.
 
 The result equals ranking the full either-key left join by date (nulls last, ties
 sharing a rank) and keeping rank 1, without materialising the pairs that lose.
@@ -27,6 +26,7 @@ from touchline.operators.matching import (
     VALUE,
     KeyPairs,
     check_disjoint,
+    days_by_key,
     distinct_key_dates,
     earlier_keys_differ,
     explode_keys,
@@ -36,6 +36,7 @@ from touchline.operators.matching import (
 from touchline.operators.ranking import null_safe_join
 
 FIRST_DATE = "_first_date"
+DAYS = "_days"
 
 
 def earliest_match_dates(
@@ -55,16 +56,14 @@ def earliest_match_dates(
         left.select(*group_cols, anchor_col, *month_cols, *lkeys).where(F.col(anchor_col).isNotNull()),
         lkeys,
     ).select(*group_cols, anchor_col, *month_cols, F.col(KIND).alias("_l_kind"), F.col(VALUE).alias("_l_value"))
-    key_dates = distinct_key_dates(right, rkeys, event_col)
-    cond = (
-        (F.col("_l_kind") == F.col(KIND))
-        & (F.col("_l_value") == F.col(VALUE))
-        & lookback_condition(F.col(event_col), F.col(anchor_col), months)
-    )
+    key_days = days_by_key(right, rkeys, event_col, DAYS)
+    within = F.filter(DAYS, lambda day: lookback_condition(day, F.col(anchor_col), months))
     return (
-        opt_keys.join(key_dates, cond, "inner")
+        opt_keys.join(key_days, (F.col("_l_kind") == F.col(KIND)) & (F.col("_l_value") == F.col(VALUE)), "inner")
+        .select(*group_cols, F.array_min(within).alias(FIRST_DATE))
+        .where(F.col(FIRST_DATE).isNotNull())
         .groupBy(*group_cols)
-        .agg(F.min(event_col).alias(FIRST_DATE))
+        .agg(F.min(FIRST_DATE).alias(FIRST_DATE))
     )
 
 
@@ -86,21 +85,16 @@ def first_touch_join(
     check_disjoint(left, right)
     group_cols = list(group_cols)
     firsts = earliest_match_dates(left, right, key_pairs, group_cols, event_col, anchor_col, months)
-    with_first = null_safe_join(left, firsts, group_cols, "left")
+    unmatched = null_safe_join(left, firsts, group_cols, "left").where(F.col(FIRST_DATE).isNull())
 
-    # One left outer join finishes both cases: a row of a matched group is repeated for
-    # each of its keys and keeps only the entries that pair on the earliest date; a row
-    # of an unmatched group becomes a single keyless entry, which the outer join pads
-    # with nulls. In place of a key it has a hash, so that such rows do not all meet in one
-    # task. Keys are read from their columns when rows are compared; they do not move twice.
+    # A row of a matched group is repeated for each of its keys and keeps only the entries
+    # that pair on the earliest date. Keys are read from their columns when rows are
+    # compared; they do not move twice.
     lkeys = [lk for lk, _ in key_pairs]
     rkeys = [rk for _, rk in key_pairs]
     kinds = F.array(*(F.lit(i) for i in range(len(key_pairs))))
-    entries = F.when(F.col(FIRST_DATE).isNull(), F.array(F.lit(-1))).otherwise(kinds)
-    spread = F.xxhash64(*group_cols, anchor_col, *lkeys).cast("string")
-    left_value = F.when(F.col(KIND) < 0, spread).otherwise(key_at(F.col(KIND), lkeys))
-    right_value = key_at(F.col("_r_kind"), rkeys)
-    left_long = with_first.withColumn(KIND, F.explode(entries)).where(left_value.isNotNull())
+    left_value, right_value = key_at(F.col(KIND), lkeys), key_at(F.col("_r_kind"), rkeys)
+    left_long = null_safe_join(left, firsts, group_cols).withColumn(KIND, F.explode(kinds)).where(left_value.isNotNull())
     right_long = right.where(F.col(event_col).isNotNull()).withColumn("_r_kind", F.explode(kinds)).where(right_value.isNotNull())
     cond = (
         (F.col(KIND) == F.col("_r_kind"))
@@ -109,9 +103,8 @@ def first_touch_join(
         & lookback_condition(F.col(event_col), F.col(anchor_col), months)
         & earlier_keys_differ(F.col(KIND), key_pairs)
     )
-    joined = left_long.join(right_long, cond, "left_outer")
-    kept = joined.where((F.col(KIND) < 0) | F.col("_r_kind").isNotNull())
-    return kept.select(*left.columns, *right.columns)
+    pairs = left_long.join(right_long, cond, "inner").select(*left.columns, *right.columns)
+    return pairs.unionByName(unmatched.select(*left.columns), allowMissingColumns=True)
 
 
 def first_touch_left_rows(

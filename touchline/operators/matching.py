@@ -81,6 +81,13 @@ def distinct_key_dates(right: DataFrame, right_keys: Sequence[str], event_col: s
     return explode_keys(slim, right_keys).select(KIND, VALUE, event_col).distinct()
 
 
+def days_by_key(right: DataFrame, right_keys: Sequence[str], event_col: str, days: str) -> DataFrame:
+    """One row per (key kind, key value) of the right side, its distinct event dates listed in
+    ``days``. However many rows share a value, its list is no longer than the calendar."""
+    slim = right.select(event_col, *right_keys).where(F.col(event_col).isNotNull())
+    return explode_keys(slim, right_keys).groupBy(KIND, VALUE).agg(F.collect_set(event_col).alias(days))
+
+
 def key_at(kind: Column, key_cols: Sequence[str]) -> Column:
     """The value of the key with the number ``kind``."""
     return F.coalesce(*(F.when(kind == i, F.col(c).cast("string")) for i, c in enumerate(key_cols)))
