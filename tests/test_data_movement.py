@@ -12,6 +12,7 @@ from touchline import schemas
 from touchline.operators.components import _choices, _contracted, connected_components
 from touchline.plans import customers, jobs, models, refresh, reports
 from touchline.plans.attribution import first_touch_attribution
+from touchline.sources.csv import csv_writer, scan_csv
 
 DAY = dt.date(2025, 9, 1)
 
@@ -105,6 +106,14 @@ def test_customer_rows_move_once_to_their_option(spark, sf0001, scratch):
         assert operators(customers.customer_master(options, appointments))["Exchange"] == 3
 
 
+def test_csv_files_end_after_a_number_of_records(spark, scratch):
+    rows = spark.range(25).coalesce(1)
+    for single_file, sizes in ((False, [5, 10, 10]), (True, [25])):
+        csv_writer(rows, single_file, file_records=10).save(f"{scratch}/{single_file}")
+        back = scan_csv(spark, f"{scratch}/{single_file}", rows.schema)
+        assert sorted(r["count"] for r in back.groupBy(F.input_file_name().alias("file")).count().collect()) == sizes
+
+
 def test_csv_of_unmatched_options_has_no_dominant_file(spark, scratch):
     appts = _appointments(spark, [(1, DAY, None, "a@made.example")])
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")

@@ -6,6 +6,9 @@ string is ``""``; text with line breaks is quoted and stays one record. Spark's
 defaults differ (backslash escapes, trimmed spaces, empty strings read as null), so
 every option is set explicitly. The scan uses a null marker that no field carries,
 which is how an unquoted empty field reads as null while ``""`` reads as ''.
+
+A file whose records may hold line breaks is read by one task. So a file ends after
+:data:`FILE_RECORDS` records, however many rows one task has to write.
 """
 
 from __future__ import annotations
@@ -13,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+FILE_RECORDS = 1_000_000
+
 WRITE_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -40,10 +45,11 @@ READ_OPTIONS = {
 }
 
 
-def csv_writer(df: DataFrame, single_file: bool = False):
-    """A configured writer; ``single_file`` gathers the rows into one part file."""
+def csv_writer(df: DataFrame, single_file: bool = False, file_records: int = FILE_RECORDS):
+    """A configured writer of files of at most ``file_records`` records; ``single_file``
+    gathers the rows into one part file, whatever their number."""
     out = df.repartition(1) if single_file else df
-    return out.write.format("csv").options(**WRITE_OPTIONS)
+    return out.write.format("csv").options(**WRITE_OPTIONS).option("maxRecordsPerFile", 0 if single_file else file_records)
 
 
 def sink_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
