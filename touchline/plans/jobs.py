@@ -2,7 +2,8 @@
 
 The export job is a full refresh. It first stages both typed extracts under a
 run-specific folder, so the attribution reads one consistent copy and a source failure
-happens before the old export is touched. It then writes the report as CSV into a new
+happens before the old export is touched. Rows before the cutoff are in no report, so they
+are read but not copied. It then writes the report as CSV into a new
 folder beside the export, reads that back, checks the record count against the rows of
 the staged report, and only then puts the new folder in the export's place. Any CSV
 reader given the location so finds the rows of one run only. The earlier export is moved
@@ -22,7 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline import schemas
-from touchline.plans.attribution import DEFAULT_MONTHS, DEFAULT_SINCE, first_touch_attribution, report_at
+from touchline.plans.attribution import (
+    DEFAULT_MONTHS,
+    DEFAULT_SINCE,
+    filter_appointments_since,
+    filter_options_since,
+    first_touch_attribution,
+    report_at,
+)
 from touchline.session import scratch_path
 from touchline.sources import files, snapshots
 from touchline.sources.csv import csv_writer, scan_csv
@@ -127,8 +135,10 @@ def run_export(
     restore_export(spark, out_path)
     run_root, fresh = scratch_path(spark, "export-run"), staging_path(spark, out_path)
     try:
-        opts, _ = snapshots.write_snapshot(load_options(options), run_root, "options")
-        appts, _ = snapshots.write_snapshot(load_appointments(appointments), run_root, "appointments")
+        opts, _ = snapshots.write_snapshot(filter_options_since(load_options(options), since), run_root, "options")
+        appts, _ = snapshots.write_snapshot(filter_appointments_since(load_appointments(appointments), since), run_root, "appointments")
+        # Compressed, appointments look small enough to be sent to every task; read, they are not.
+        appts = appts.hint("merge")
         # The report is staged too: its row count then comes from Parquet footers, and
         # the CSV is written from a fixed copy rather than by recomputing the join.
         report, n_written = snapshots.write_snapshot(first_touch_attribution(opts, appts, since, months), run_root, "report")

@@ -75,7 +75,7 @@ def read_snapshot(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def write_snapshot(df: DataFrame, root: str, name: str) -> tuple[DataFrame, int]:
     """Write ``df`` as the new version of snapshot ``name``; return it and its rows."""
-    version, n_rows = write_version(df, f"{root.rstrip('/')}/{name}")
+    version, n_rows = write_version(df, f"{root.rstrip('/')}/{name}", compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(version), n_rows
 
 
