@@ -114,7 +114,7 @@ class GroupReplaceTable:
         new_paths = {}
         for name, df in changes.items():
             path = f"{self.location}/inputs/{name}/b={uuid.uuid4().hex}"
-            df.select(*self.input_schemas[name].fieldNames()).write.mode("errorifexists").parquet(path)
+            df.select(*self.input_schemas[name].fieldNames()).write.mode("errorifexists").parquet(path, compression="zstd")
             new_paths[name] = path
         inputs = {
             name: state["inputs"].get(name, []) + ([new_paths[name]] if name in new_paths else [])
@@ -141,7 +141,7 @@ class GroupReplaceTable:
             fresh = fresh.withColumn(BUCKET, self._bucket_of())
             version = f"{self.location}/result/v={time.time_ns():020d}-{uuid.uuid4().hex}"
             writer = F.pmod(F.xxhash64(*self.result_schema.fieldNames()), F.lit(WRITERS))
-            kept.unionByName(fresh).repartition(F.col(BUCKET), writer).write.partitionBy(BUCKET).parquet(version)
+            kept.unionByName(fresh).repartition(F.col(BUCKET), writer).write.partitionBy(BUCKET).parquet(version, compression="zstd")
             written = set(files.list_names(self.spark, version))
             for b in buckets:
                 folder = f"{BUCKET}={b}"
