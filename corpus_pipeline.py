@@ -12,6 +12,9 @@ Every stage but the last returns the columns of ``documents``. Between stages th
 are written as Parquet to the shared checkpoint folder, so a lost executor repeats only
 work of the stage that is running. What a stage leaves there is removed once the next one
 no longer reads it; only the result stays.
+
+Texts reach Python code in batches. The stages bound these by size in the session, as 10,000
+long texts, Spark's usual batch, take much memory in each task.
 """
 
 from __future__ import annotations
@@ -31,15 +34,22 @@ from touchline.sources import files
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Fewer than usual: the workers also hold what the earlier stages left.
 CACHED_WORDS = 100_000
+BATCH_BYTES = "2m"
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a classifier fitted on ``labels`` takes for good texts."""
+    _bound_batches(spark)
     return keep_good_texts(docs, fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near copies."""
+    _bound_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -56,6 +66,7 @@ def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of all documents and their places in the training sequences. The
     environment variable ``TOKENIZER_DIR`` names the folder of the tokenizer."""
+    _bound_batches(spark)
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), with_ids=True, cached_words=CACHED_WORDS)
 
 

@@ -3,6 +3,7 @@
 import os
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,3 +55,15 @@ def test_empty_tables(spark, make_docs):
     make_docs([]).write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([], LABELS).write.parquet(f"{folder}/labels.parquet")
     assert corpus_pipeline.run(spark, folder).count() == 0
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    docs = spark.range(20).coalesce(1).selectExpr("id AS doc_id", "repeat('word ', 200000) AS text")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    corpus_pipeline.packing(spark, docs, "")
+    assert docs.mapInArrow(sizes, "size long").agg(F.max("size")).first()[0] < 4_000_000
