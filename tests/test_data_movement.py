@@ -14,7 +14,7 @@ from touchline.operators.components import _choices, _contracted, connected_comp
 from touchline.plans import customers, jobs, models, refresh, reports
 from touchline.plans.attribution import first_touch_attribution
 from touchline.sources import snapshots
-from touchline.sources.csv import csv_writer, scan_csv
+from touchline.sources.csv import csv_writer, scan_csv, sink_csv
 
 DAY = dt.date(2025, 9, 1)
 OLD, NEW = dt.datetime(2024, 3, 1, 12), dt.datetime(2025, 9, 1, 12)
@@ -169,3 +169,13 @@ def _records_per_file(export):
 def test_export_of_unmatched_options_has_no_dominant_file(spark, scratch, large_table_joins):
     assert jobs.run_export(*_raw_unmatched(spark, 800), f"{scratch}/export").n_rows == 800
     assert max(_records_per_file(jobs.read_export(spark, f"{scratch}/export"))) < 400
+
+
+def test_restarted_export_has_no_dominant_file(spark, scratch, large_table_joins):
+    out, (options, appts) = f"{scratch}/export", _raw_unmatched(spark, 800)
+    jobs.run_export(options.limit(10), appts, out)
+    sink_csv(spark.createDataFrame([], schemas.REPORT), jobs.staging_path(spark, out))  # left by a stopped run
+    jobs.run_export(options, appts, out)
+    sizes = _records_per_file(jobs.read_export(spark, out))
+    assert sum(sizes) == 800
+    assert max(sizes) < 400
