@@ -12,7 +12,7 @@ from plan_rows import fixed_plans, most_joined_rows, operators
 from touchline import schemas
 from touchline.operators.components import _choices, _contracted, connected_components
 from touchline.plans import customers, jobs, models, refresh, reports
-from touchline.plans.attribution import first_touch_attribution
+from touchline.plans.attribution import first_touch_attribution, normalized_key_attribution
 from touchline.sources import snapshots
 from touchline.sources.csv import csv_writer, scan_csv, sink_csv
 
@@ -179,3 +179,11 @@ def test_restarted_export_has_no_dominant_file(spark, scratch, large_table_joins
     sizes = _records_per_file(jobs.read_export(spark, out))
     assert sum(sizes) == 800
     assert max(sizes) < 400
+
+
+def test_unmatched_options_are_spread_over_tasks_with_clean_keys(spark, large_table_joins):
+    appts = _appointments(spark, [(1, DAY, None, "a@made.example")])
+    report = normalized_key_attribution(_unmatched(spark, 800), appts)
+    sizes = [r["count"] for r in report.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    assert sum(sizes) == 800
+    assert max(sizes) < 400
